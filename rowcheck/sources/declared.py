@@ -1,0 +1,82 @@
+"""Checked tables declared in one SQL statement:
+
+    CREATE OR REFRESH MATERIALIZED VIEW <name> (
+      CONSTRAINT <rule> EXPECT (<boolean SQL>) [, ...]
+    ) AS <query>
+
+Only this header is split off; the query and each constraint expression are
+handed to Spark SQL unchanged.
+"""
+
+from __future__ import annotations
+
+import re
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from rowcheck.rules import RuleSet
+
+_HEAD = re.compile(r"^\s*CREATE\s+OR\s+REFRESH\s+MATERIALIZED\s+VIEW\s+([`\w.\-]+)\s*", re.I | re.S)
+_CONSTRAINT = re.compile(r"^\s*CONSTRAINT\s+(\w+)\s+EXPECT\s*", re.I | re.S)
+
+
+@dataclass
+class Declaration:
+    name: str
+    rules: RuleSet
+    query: str
+
+
+def _balanced(text: str, start: int) -> int:
+    """Index just past the parenthesis group opening at ``start``; quotes are
+    skipped."""
+    depth, i, quote = 0, start, None
+    while i < len(text):
+        ch = text[i]
+        if quote:
+            if ch == "\\":
+                i += 1
+            elif ch == quote:
+                quote = None
+        elif ch in "'\"`":
+            quote = ch
+        elif ch == "(":
+            depth += 1
+        elif ch == ")":
+            depth -= 1
+            if depth == 0:
+                return i + 1
+        i += 1
+    raise ValueError("unbalanced parentheses in declaration")
+
+
+def parse_declaration(statement: str) -> Declaration:
+    m = _HEAD.match(statement)
+    if not m:
+        raise ValueError("expected CREATE OR REFRESH MATERIALIZED VIEW <name> (...) AS <query>")
+    name, pos = m.group(1).strip("`"), m.end()
+    rules = []
+    if statement[pos:pos + 1] == "(":
+        end = _balanced(statement, pos)
+        body, pos = statement[pos + 1:end - 1], end
+        while body.strip():
+            c = _CONSTRAINT.match(body)
+            if not c or body[c.end():c.end() + 1] != "(":
+                raise ValueError("expected CONSTRAINT <name> EXPECT (<condition>)")
+            stop = _balanced(body, c.end())
+            rules.append((c.group(1), body[c.end() + 1:stop - 1]))
+            body = body[stop:].lstrip()
+            if body.startswith(","):
+                body = body[1:]
+    rest = statement[pos:]
+    a = re.match(r"^\s*AS\s+", rest, re.I)
+    if not a:
+        raise ValueError("expected AS <query>")
+    return Declaration(name, RuleSet(rules), rest[a.end():].strip().rstrip(";"))
+
+
+def declared_query(spark: SparkSession, statement: str) -> tuple[Declaration, DataFrame]:
+    """Parse the header and plan the query with Spark SQL."""
+    decl = parse_declaration(statement)
+    return decl, spark.sql(decl.query)
