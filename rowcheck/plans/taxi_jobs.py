@@ -344,19 +344,23 @@ LOOKUP_SCHEMA = "state string, stateabv string"
 
 
 def load_lookup(ws: Workspace, data_dir: str) -> str:
-    """Ensure the lookup table exists (empty at first), load the state list
-    into it and merge the proposed rows, both as insert-only merges on the
-    state name, so a rerun adds no row whose name is already present."""
+    """Ensure the lookup table exists, starting from the state list when it
+    is created, then merge the proposed rows into it: insert-only on the
+    state name, so a rerun adds no row whose name is already present (a NULL
+    name matches nothing and is inserted by every run)."""
     name = ws.table("states")
-    tables.ensure_table(ws.spark, name, LOOKUP_SCHEMA)
-    tables.insert_missing(states(ws.spark, data_dir).select("state", "stateabv"), name, ["state"])
+    if not ws.exists("states"):
+        tables.ensure_table(ws.spark, name, LOOKUP_SCHEMA)
+        states(ws.spark, data_dir).select("state", "stateabv").write.insertInto(name)
     tables.insert_missing(read_input(ws.spark, data_dir, taxi.STATE_UPDATES).select("state", "stateabv"),
                           name, ["state"])
     return name
 
 
 def state_lookup_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    ws = Workspace.for_inputs(spark, data_dir)
+    """The lookup after one load: each call uses a fresh workspace, so the
+    result never depends on earlier loads in the same session."""
+    ws = Workspace.fresh(spark, data_dir)
     return spark.table(load_lookup(ws, data_dir))
 
 

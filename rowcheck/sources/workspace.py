@@ -49,12 +49,17 @@ class Workspace:
     def for_inputs(cls, spark: SparkSession, folder: str) -> Workspace:
         return cls(spark, namespace_for(folder))
 
+    @classmethod
+    def fresh(cls, spark: SparkSession, folder: str) -> Workspace:
+        """A new, empty workspace for one run over ``folder``."""
+        return cls(spark, f"{namespace_for(folder)}_{uuid.uuid4().hex[:8]}")
+
     def table(self, name: str) -> str:
         """Qualified name of a table in this workspace."""
         return f"`{self.namespace}`.`{name}`"
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(name, self.namespace)
+        return self.spark.catalog.tableExists(f"{self.namespace}.{name}")
 
     def path(self, *parts: str) -> str:
         """A fixed folder in the workspace, for state that must survive restarts."""
