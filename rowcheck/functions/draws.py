@@ -1,45 +1,83 @@
-"""Keyed pseudo-random draws as SQL expressions.
-
-A draw is the first 32 bits of MD5("<seed>|<salt>|<key>") read as an unsigned
-integer. It depends only on its inputs, so generated data is identical under
-task retries, repartitioning and reruns, and two engines can reproduce it.
-Every function here returns SQL text over SQL expressions for the key and the
-seed; ``column()`` turns such text into a Column. The key must not be NULL.
+"""Keyed pseudo-random draws for generated data.
+
+A draw is Spark's 64-bit xxHash of (seed, salt, key) reduced to an unsigned
+32-bit integer. It depends only on its inputs, so generated data is
+identical under task retries, repartitioning and reruns, and it is computed
+natively, without building strings.
+
+Generators are written as SQL templates in which each draw appears as a
+marker naming its salt. A template is rendered either inline (every marker
+becomes its MD5 expression, for SQL functions) or over draw columns
+(``apply``): each distinct draw is computed once per row in a first
+projection, and the generator expressions then refer to those columns.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import re
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_MARK = re.compile(r"__(draw|hash)_([a-z0-9_]+)__")
+
+
+def draw(salt: str) -> str:
+    """Marker for the unsigned 32-bit draw with this salt."""
+    return f"__draw_{salt}__"
+
+
+def hex_hash(salt: str) -> str:
+    """Marker for 128 hex digits of SHA-512 over (seed, salt, key)."""
+    return f"__hash_{salt}__"
+
+
+def _text(key: str, seed: str, salt: str) -> str:
+    return f"concat_ws('|', cast({seed} as string), '{salt}', cast({key} as string))"
+
+
+def _inline(kind: str, salt: str, key: str, seed: str) -> str:
+    if kind == "draw":
+        return f"pmod(xxhash64(cast({seed} as bigint), '{salt}', cast({key} as string)), 4294967296)"
+    return f"sha2({_text(key, seed, salt)}, 512)"
+
 
-def column(sql: str) -> Column:
-    return F.expr(sql)
+def render(template: str, key: str, seed: str) -> str:
+    """Inline SQL: every draw computed where it is used."""
+    return _MARK.sub(lambda m: _inline(m.group(1), m.group(2), key, seed), template)
 
 
-def draw(key: str, seed: str, salt: str) -> str:
-    """Unsigned 32-bit draw for (seed, salt, key)."""
-    return (
-        f"cast(conv(substr(md5(concat_ws('|', cast({seed} as string), '{salt}', "
-        f"cast({key} as string))), 1, 8), 16, 10) as bigint)"
-    )
+def apply(df: DataFrame, outputs: dict[str, str], key: str, seed: int | str,
+          keep: list[str] | None = None) -> DataFrame:
+    """Add generated columns: ``outputs`` maps a column name to a template.
+    Each distinct draw becomes one column, computed once per row."""
+    marks = {}
+    for t in outputs.values():
+        for m in _MARK.finditer(t):
+            marks[m.group(0)] = (m.group(1), m.group(2))
+    s = str(seed)
+    names = {mark: f"_{kind}_{salt}" for mark, (kind, salt) in marks.items()}
+    staged = df.withColumns({names[mark]: F.expr(_inline(kind, salt, key, s)) for mark, (kind, salt) in marks.items()})
+    cols = {name: F.expr(_MARK.sub(lambda m: names[m.group(0)], t)) for name, t in outputs.items()}
+    out = staged.withColumns(cols)
+    return out.drop(*names.values()) if not keep else out
 
 
-def uniform_int(key: str, seed: str, salt: str, lo: int, hi: int) -> str:
+def uniform_int(salt: str, lo: int, hi: int) -> str:
     """Integer uniform on lo..hi inclusive."""
-    return f"({lo} + pmod({draw(key, seed, salt)}, {hi - lo + 1}))"
+    return f"({lo} + pmod({draw(salt)}, {hi - lo + 1}))"
 
 
-def percent(key: str, seed: str, salt: str) -> str:
+def percent(salt: str) -> str:
     """Draw reduced to 0..99, for choosing a branch by percentage."""
-    return f"pmod({draw(key, seed, salt)}, 100)"
+    return f"pmod({draw(salt)}, 100)"
 
 
-def weighted_case(key: str, seed: str, salt: str, branches: list[tuple[int, str]]) -> str:
+def weighted_case(salt: str, branches: list[tuple[int, str]]) -> str:
     """CASE over branches given as (percent share, SQL value); shares sum to 100."""
     if sum(p for p, _ in branches) != 100:
         raise ValueError("branch shares must add up to 100")
-    p = percent(key, seed, salt)
+    p = percent(salt)
     parts, edge = [], 0
     for share, value in branches[:-1]:
         edge += share
@@ -47,31 +85,43 @@ def weighted_case(key: str, seed: str, salt: str, branches: list[tuple[int, str]
     return f"(CASE {' '.join(parts)} ELSE {branches[-1][1]} END)"
 
 
-def digits(key: str, seed: str, salt: str, length: int) -> str:
-    """A string of exactly ``length`` decimal digits (length at most 30)."""
+def digits(salt: str, length: int) -> str:
+    """Exactly ``length`` decimal digits (at most 30)."""
     if not 1 <= length <= 30:
         raise ValueError("length must be 1..30")
-    chunks = [f"lpad(cast({draw(key, seed, f'{salt}{i}')} as string), 10, '0')"
-              for i in range((length + 9) // 10)]
+    chunks = [f"lpad(cast({draw(f'{salt}{i}')} as string), 10, '0')" for i in range((length + 9) // 10)]
     return f"substr(concat({', '.join(chunks)}), 1, {length})"
 
 
-def digits_between(key: str, seed: str, salt: str, lo: int, hi: int) -> str:
-    """Digit string whose length is uniform on lo..hi."""
-    n = uniform_int(key, seed, f"{salt}_len", lo, hi)
-    return f"substr({digits(key, seed, salt, hi)}, 1, {n})"
+def digits_between(salt: str, lo: int, hi: int) -> str:
+    """A digit string whose length is uniform on lo..hi."""
+    return f"substr({digits(salt, hi)}, 1, {uniform_int(f'{salt}_len', lo, hi)})"
 
 
 LOWER_LETTERS = "abcdefghijklmnopqrstuvwxyz"
 
 
-def letters_between(key: str, seed: str, salt: str, lo: int, hi: int) -> str:
+def letters_between(salt: str, lo: int, hi: int) -> str:
     """Lowercase letters a-z, length uniform on lo..hi (hi at most 64)."""
     if not 1 <= lo <= hi <= 64:
         raise ValueError("need 1 <= lo <= hi <= 64")
-    h = (f"sha2(concat_ws('|', cast({seed} as string), '{salt}', "
-         f"cast({key} as string)), 512)")
+    h = hex_hash(salt)
     chars = [f"substr('{LOWER_LETTERS}', pmod(conv(substr({h}, {2 * i + 1}, 2), 16, 10), 26) + 1, 1)"
              for i in range(hi)]
-    n = uniform_int(key, seed, f"{salt}_len", lo, hi)
-    return f"substr(concat({', '.join(chars)}), 1, {n})"
+    return f"substr(concat({', '.join(chars)}), 1, {uniform_int(f'{salt}_len', lo, hi)})"
+
+
+def pick_chars(salt: str, alphabets: list[str]) -> list[str]:
+    """One character from each alphabet, all read from a single draw by
+    mixed-radix digits (the product of alphabet sizes must stay below 2^32)."""
+    total = 1
+    for a in alphabets:
+        total *= len(a)
+    if total >= 2 ** 32:
+        raise ValueError("too many characters for one draw")
+    out, radix = [], 1
+    for a in alphabets:
+        idx = f"pmod(div({draw(salt)}, {radix}), {len(a)})"
+        out.append(f"substr('{a}', {idx} + 1, 1)")
+        radix *= len(a)
+    return out

@@ -49,6 +49,20 @@ def score(df: DataFrame, rules: RuleSet, dataset: str) -> DataFrame:
     return _long_scores(df.agg(*pass_counts(rules)), rules, dataset)
 
 
+def unique_key_score(df: DataFrame, keys: list[str], name: str, dataset: str) -> DataFrame:
+    """Score a uniqueness rule ("the key occurs on exactly one row; a NULL key
+    fails") without joining counts back onto rows: passing rows are the keys
+    counted once. One partial/final aggregation over the key columns only."""
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_c"))
+    present = F.lit(True)
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    agg = counts.agg(F.coalesce(F.sum(F.when(present & (F.col("_c") == 1), F.lit(1)).otherwise(F.lit(0))),
+                                F.lit(0)).cast("bigint").alias("_p0"),
+                     F.coalesce(F.sum("_c"), F.lit(0)).cast("bigint").alias("_n"))
+    return _long_scores(agg, RuleSet([(name, F.lit(True))]), dataset)
+
+
 def score_by(df: DataFrame, keys: list[Column | str], rules: RuleSet, dataset: str,
              key_names: list[str]) -> DataFrame:
     """``score`` per group of ``keys``; one row per group and rule."""

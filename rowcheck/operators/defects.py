@@ -23,59 +23,51 @@ NAME_VOWELS = "aeiou"
 INITIALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
-def distance(key: str, seed: str) -> str:
+def distance() -> str:
     """5% -99..0, 90% 0..19, 5% 100,000..9,999,999 (int)."""
-    return d.weighted_case(key, seed, "distance_branch", [
-        (5, f"cast(-{d.uniform_int(key, seed, 'distance_neg', 0, 99)} as int)"),
-        (90, f"cast({d.uniform_int(key, seed, 'distance_ok', 0, 19)} as int)"),
-        (5, f"cast({d.uniform_int(key, seed, 'distance_long', 100000, 9999999)} as int)"),
+    return d.weighted_case("distance_branch", [
+        (5, f"cast(-{d.uniform_int('distance_neg', 0, 99)} as int)"),
+        (90, f"cast({d.uniform_int('distance_ok', 0, 19)} as int)"),
+        (5, f"cast({d.uniform_int('distance_long', 100000, 9999999)} as int)"),
     ])
 
 
-def fare(key: str, seed: str) -> str:
+def fare() -> str:
     """5% (-100, 0], 90% [0, 100), 5% 10,000,000 + [0, 1000); then rounded
     half-up to 0, 1, 2 or 5 places at 20/30/40/10% (double)."""
-    unit = f"(cast(pmod({d.draw(key, seed, 'fare_value')}, 10000000) as double) / 100000)"
-    big = f"(cast(pmod({d.draw(key, seed, 'fare_value')}, 100000000) as double) / 100000)"
-    raw = d.weighted_case(key, seed, "fare_branch", [
-        (5, f"(-{unit})"), (90, unit), (5, f"(10000000 + {big})"),
-    ])
-    return d.weighted_case(key, seed, "fare_places", [
+    unit = f"(cast(pmod({d.draw('fare_value')}, 10000000) as double) / 100000)"
+    big = f"(cast(pmod({d.draw('fare_value')}, 100000000) as double) / 100000)"
+    raw = d.weighted_case("fare_branch", [(5, f"(-{unit})"), (90, unit), (5, f"(10000000 + {big})")])
+    return d.weighted_case("fare_places", [
         (20, f"round({raw}, 0)"), (30, f"round({raw}, 1)"),
         (40, f"round({raw}, 2)"), (10, f"round({raw}, 5)"),
     ])
 
 
-def pickup_zip(key: str, seed: str) -> str:
+def pickup_zip() -> str:
     """5% 100..999, 90% 10,000..99,999, 5% 10,000,000..99,999,999 (int)."""
-    return d.weighted_case(key, seed, "zip_branch", [
-        (5, f"cast({d.uniform_int(key, seed, 'zip_short', 100, 999)} as int)"),
-        (90, f"cast({d.uniform_int(key, seed, 'zip_ok', 10000, 99999)} as int)"),
-        (5, f"cast({d.uniform_int(key, seed, 'zip_long', 10000000, 99999999)} as int)"),
+    return d.weighted_case("zip_branch", [
+        (5, f"cast({d.uniform_int('zip_short', 100, 999)} as int)"),
+        (90, f"cast({d.uniform_int('zip_ok', 10000, 99999)} as int)"),
+        (5, f"cast({d.uniform_int('zip_long', 10000000, 99999999)} as int)"),
     ])
 
 
-def _pick(alphabet: str, key: str, seed: str, salt: str) -> str:
-    return f"substr('{alphabet}', {d.uniform_int(key, seed, salt, 1, len(alphabet))}, 1)"
-
-
-def invented_name(key: str, seed: str) -> str:
+def invented_name() -> str:
     """A made-up 'Given I. Family' name from consonant-vowel syllables."""
     c, v = NAME_CONSONANTS, NAME_VOWELS
-    given = "concat(" + ", ".join(
-        _pick(a, key, seed, f"given{i}") for i, a in enumerate([c, v, c, v])) + ")"
-    family = "concat(" + ", ".join(
-        _pick(a, key, seed, f"family{i}") for i, a in enumerate([c, v, c, v, c])) + ")"
-    return (f"concat(initcap({given}), ' ', {_pick(INITIALS, key, seed, 'initial')}, "
-            f"'. ', initcap({family}))")
+    g1, g2, g3, g4, initial = d.pick_chars("given", [c, v, c, v, INITIALS])
+    family = d.pick_chars("family", [c, v, c, v, c])
+    return (f"concat(initcap(concat({g1}, {g2}, {g3}, {g4})), ' ', {initial}, '. ', "
+            f"initcap(concat({', '.join(family)})))")
 
 
-def driver(key: str, seed: str) -> str:
+def driver() -> str:
     """5% NULL, 5% the fixed duplicate name, 90% an invented name."""
-    return d.weighted_case(key, seed, "driver_branch", [
+    return d.weighted_case("driver_branch", [
         (5, "cast(NULL as string)"),
         (5, f"'{DUPLICATE_DRIVER}'"),
-        (90, invented_name(key, seed)),
+        (90, invented_name()),
     ])
 
 
@@ -104,65 +96,55 @@ def _layout_sql(layout: str, parts: dict[str, str]) -> str:
     return "concat(" + ", ".join(pieces) + ")"
 
 
-def phone(key: str, seed: str) -> str:
+def phone() -> str:
     """5% NULL, 85% an invented number in one of eight layouts, 5% 15..19
     digits, 5% 2..4 digits."""
     parts = {
-        "a": f"cast({d.uniform_int(key, seed, 'phone_area', 200, 999)} as string)",
-        "e": f"cast({d.uniform_int(key, seed, 'phone_exch', 200, 999)} as string)",
-        "l": d.digits(key, seed, "phone_line", 4),
-        "x": d.digits_between(key, seed, "phone_ext", 2, 4),
+        "a": f"cast({d.uniform_int('phone_area', 200, 999)} as string)",
+        "e": f"cast({d.uniform_int('phone_exch', 200, 999)} as string)",
+        "l": d.digits("phone_line", 4),
+        "x": d.digits_between("phone_ext", 2, 4),
     }
-    layout = d.uniform_int(key, seed, "phone_layout", 0, len(PHONE_LAYOUTS) - 1)
+    layout = d.uniform_int("phone_layout", 0, len(PHONE_LAYOUTS) - 1)
     cases = " ".join(f"WHEN {layout} = {i} THEN {_layout_sql(lay, parts)}"
                      for i, lay in enumerate(PHONE_LAYOUTS))
-    return d.weighted_case(key, seed, "phone_branch", [
+    return d.weighted_case("phone_branch", [
         (5, "cast(NULL as string)"),
         (85, f"(CASE {cases} END)"),
-        (5, d.digits_between(key, seed, "phone_long", 15, 19)),
-        (5, d.digits_between(key, seed, "phone_short", 2, 4)),
+        (5, d.digits_between("phone_long", 15, 19)),
+        (5, d.digits_between("phone_short", 2, 4)),
     ])
 
 
-def swap_chance(key: str, seed: str, rate_percent: int = 5) -> str:
+def swap_chance(rate_percent: int = 5) -> str:
     """TRUE on ``rate_percent`` of keys: swap the two times of that row."""
-    return f"({d.percent(key, seed, 'swap')} < {rate_percent})"
-
+    return f"({d.percent('swap')} < {rate_percent})"
 
-def swapped_pair(first: str, second: str, key: str, seed: str, rate_percent: int = 5) -> str:
-    """Struct of the two values, exchanged on ``rate_percent`` of keys. The
-    fields keep the names of the inputs."""
-    sw = swap_chance(key, seed, rate_percent)
-    return (f"CASE WHEN {sw} THEN named_struct('{first}', {second}, '{second}', {first}) "
-            f"ELSE named_struct('{first}', {first}, '{second}', {second}) END")
 
-
-def age(key: str, seed: str) -> str:
+def age() -> str:
     """Uniform 0..149 (int)."""
-    return f"cast({d.uniform_int(key, seed, 'age', 0, 149)} as int)"
+    return f"cast({d.uniform_int('age', 0, 149)} as int)"
 
 
-def years_driving(key: str, seed: str) -> str:
+def years_driving() -> str:
     """Uniform 0..49 (int), drawn independently of age."""
-    return f"cast({d.uniform_int(key, seed, 'years_driving', 0, 49)} as int)"
+    return f"cast({d.uniform_int('years_driving', 0, 49)} as int)"
 
 
-def state_branch(key: str, seed: str) -> str:
+def state_branch() -> str:
     """Which kind of state value a row gets: 'null' 5%, 'code' 45%,
     'name' 45%, 'junk' 5%."""
-    return d.weighted_case(key, seed, "state_branch", [
-        (5, "'null'"), (45, "'code'"), (45, "'name'"), (5, "'junk'"),
-    ])
+    return d.weighted_case("state_branch", [(5, "'null'"), (45, "'code'"), (45, "'name'"), (5, "'junk'")])
 
 
-def state_index(key: str, seed: str, n: int) -> str:
+def state_index(n: int) -> str:
     """0-based index of the lookup row to use, uniform over n rows."""
-    return d.uniform_int(key, seed, "state_pick", 0, n - 1)
+    return d.uniform_int("state_pick", 0, n - 1)
 
 
-def state_junk(key: str, seed: str) -> str:
+def state_junk() -> str:
     """3..10 random lowercase letters."""
-    return d.letters_between(key, seed, "state_junk", 3, 10)
+    return d.letters_between("state_junk", 3, 10)
 
 
 def indexed_lookup(lookup: DataFrame, name_col: str, code_col: str,
@@ -193,37 +175,34 @@ def with_state_and_phone(df: DataFrame, key: str, seed: int, lookup: DataFrame,
     size-checked, broadcast lookup.
     """
     idx_lookup, n = indexed_lookup(lookup, name_col, code_col, max_lookup_rows)
-    s = str(seed)
-    staged = (df.withColumn("_branch", F.expr(state_branch(key, s)))
-                .withColumn("_pick", F.expr(state_index(key, s, n))))
+    staged = d.apply(df, {"_branch": state_branch(), "_pick": state_index(n), "_junk": state_junk(),
+                          "phone_number": phone()}, key, seed)
     joined = staged.join(F.broadcast(idx_lookup), staged["_pick"] == idx_lookup["_idx"], "left")
     state = (F.when(F.col("_branch") == "code", F.col("_code"))
               .when(F.col("_branch") == "name", F.col("_name"))
-              .when(F.col("_branch") == "junk", F.expr(state_junk(key, s))))
-    return (joined.withColumn("state", state)
-                  .withColumn("phone_number", F.expr(phone(key, s)))
-                  .drop("_branch", "_pick", "_idx", "_name", "_code"))
+              .when(F.col("_branch") == "junk", F.col("_junk")))
+    return joined.withColumn("state", state).drop("_branch", "_pick", "_idx", "_name", "_code", "_junk")
 
 
 def register_sql_functions(spark: SparkSession, lookup: DataFrame | None = None,
                            name_col: str = "state", code_col: str = "stateabv",
                            max_lookup_rows: int = 10_000) -> list[str]:
-    """Register the generators as temporary SQL functions (inlined SQL, no
-    Python). ``defect_state`` needs the lookup, whose distinct rows are
-    embedded as array literals after a size check. Returns the names."""
+    """Register the generators as temporary SQL functions of (row_key, seed):
+    inlined SQL, no Python. ``defect_state`` needs the lookup, whose distinct
+    rows are embedded as array literals after a size check. Returns the names."""
     fns = {
-        "defect_distance": ("INT", distance("row_key", "seed")),
-        "defect_fare": ("DOUBLE", fare("row_key", "seed")),
-        "defect_pickup_zip": ("INT", pickup_zip("row_key", "seed")),
-        "defect_driver": ("STRING", driver("row_key", "seed")),
-        "defect_phone": ("STRING", phone("row_key", "seed")),
-        "defect_age": ("INT", age("row_key", "seed")),
-        "defect_years_driving": ("INT", years_driving("row_key", "seed")),
-        "defect_swap": ("BOOLEAN", swap_chance("row_key", "seed")),
+        "defect_distance": ("INT", distance()),
+        "defect_fare": ("DOUBLE", fare()),
+        "defect_pickup_zip": ("INT", pickup_zip()),
+        "defect_driver": ("STRING", driver()),
+        "defect_phone": ("STRING", phone()),
+        "defect_age": ("INT", age()),
+        "defect_years_driving": ("INT", years_driving()),
+        "defect_swap": ("BOOLEAN", swap_chance()),
     }
     for name, (rtype, body) in fns.items():
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(row_key STRING, seed INT) "
-                  f"RETURNS {rtype} RETURN {body}")
+                  f"RETURNS {rtype} RETURN {d.render(body, 'row_key', 'seed')}")
     names = list(fns)
     if lookup is not None:
         idx_lookup, n = indexed_lookup(lookup, name_col, code_col, max_lookup_rows)
@@ -235,33 +214,33 @@ def register_sql_functions(spark: SparkSession, lookup: DataFrame | None = None,
             return "array(" + ", ".join(q(v) for v in vals) + ")"
 
         names_arr, codes_arr = arr([r["_name"] for r in rows]), arr([r["_code"] for r in rows])
-        pick = f"cast({state_index('row_key', 'seed', n)} + 1 as int)"
-        br = state_branch("row_key", "seed")
-        body = (f"CASE {br} WHEN 'code' THEN element_at({codes_arr}, {pick}) "
+        pick = f"cast({state_index(n)} + 1 as int)"
+        body = (f"CASE {state_branch()} WHEN 'code' THEN element_at({codes_arr}, {pick}) "
                 f"WHEN 'name' THEN element_at({names_arr}, {pick}) "
-                f"WHEN 'junk' THEN {state_junk('row_key', 'seed')} END")
+                f"WHEN 'junk' THEN {state_junk()} END")
         spark.sql("CREATE OR REPLACE TEMPORARY FUNCTION defect_state(row_key STRING, seed INT) "
-                  f"RETURNS STRING RETURN {body}")
+                  f"RETURNS STRING RETURN {d.render(body, 'row_key', 'seed')}")
         names.append("defect_state")
     return names
 
 
 def dirty_trips(df: DataFrame, key: str = "trip_id", seed: int = 42) -> DataFrame:
     """Replace distance, fare, pickup zip and driver by keyed defect draws and
-    swap pickup and dropoff times on 5% of rows. One projection, no shuffle:
-    row count, key and ``dropoff_zip`` are unchanged."""
-    s = str(seed)
-    pair = F.expr(swapped_pair("tpep_pickup_datetime", "tpep_dropoff_datetime", key, s))
-    return (df.select(
+    swap pickup and dropoff times on 5% of rows. Projections only, no
+    shuffle: row count, key and ``dropoff_zip`` are unchanged."""
+    gen = d.apply(df.select(key, "tpep_pickup_datetime", "tpep_dropoff_datetime", "dropoff_zip"), {
+        "_swap": swap_chance(),
+        "trip_distance": distance(),
+        "fare_amount": f"round({fare()}, 5)",
+        "pickup_zip": pickup_zip(),
+        "driver": driver(),
+    }, key, seed)
+    swap = F.col("_swap")
+    return gen.select(
         F.col(key),
-        pair.alias("_times"),
-        F.expr(distance(key, s)).alias("trip_distance"),
-        F.round(F.expr(fare(key, s)), 5).alias("fare_amount"),
-        F.expr(pickup_zip(key, s)).alias("pickup_zip"),
-        F.col("dropoff_zip"),
-        F.expr(driver(key, s)).alias("driver"),
-    ).select(F.col(key), "_times.tpep_pickup_datetime", "_times.tpep_dropoff_datetime",
-             "trip_distance", "fare_amount", "pickup_zip", "dropoff_zip", "driver"))
+        F.when(swap, F.col("tpep_dropoff_datetime")).otherwise(F.col("tpep_pickup_datetime")).alias("tpep_pickup_datetime"),
+        F.when(swap, F.col("tpep_pickup_datetime")).otherwise(F.col("tpep_dropoff_datetime")).alias("tpep_dropoff_datetime"),
+        "trip_distance", "fare_amount", "pickup_zip", "dropoff_zip", "driver")
 
 
 def roster_key(name_col: str = "driver") -> str:
@@ -272,25 +251,19 @@ def roster_key(name_col: str = "driver") -> str:
 def dirty_drivers(trips: DataFrame, lookup: DataFrame, seed: int = 42) -> DataFrame:
     """One row per distinct trip driver (NULL kept once) with drawn age,
     years driving, state and phone, keyed by the name."""
-    base = trips.select("driver").distinct()
-    k, s = roster_key(), str(seed)
-    base = base.select("driver", F.expr(age(k, s)).alias("age"),
-                       F.expr(years_driving(k, s)).alias("years_driving"))
-    return with_state_and_phone(base, k, seed, lookup).select(
+    base = d.apply(trips.select("driver").distinct(), {"age": age(), "years_driving": years_driving()},
+                   roster_key(), seed)
+    return with_state_and_phone(base, roster_key(), seed, lookup).select(
         "driver", "age", "years_driving", "state", "phone_number")
 
 
 def duplicate_rows(spark: SparkSession, name: str, lookup: DataFrame, copies: int = 20,
                    seed: int = 42) -> DataFrame:
     """``copies`` roster rows carrying ``name``, attributes keyed by the name
-    and the copy number."""
-    if copies <= 0:
-        return dirty_drivers(spark.range(0).select(F.lit(None).cast("string").alias("driver")),
-                             lookup, seed).limit(0)
-    base = spark.range(1, copies + 1).select(F.lit(name).alias("driver"), F.col("id").alias("_copy"))
-    k, s = "concat_ws('#', driver, cast(_copy as string))", str(seed)
-    base = base.select("driver", "_copy", F.expr(age(k, s)).alias("age"),
-                       F.expr(years_driving(k, s)).alias("years_driving"))
+    and the copy number (none when ``copies`` is 0)."""
+    ids = spark.range(1, max(copies, 0) + 1)
+    base = ids.select(F.lit(name).alias("driver"), F.col("id").alias("_copy"))
+    k = "concat_ws('#', driver, cast(_copy as string))"
+    base = d.apply(base, {"age": age(), "years_driving": years_driving()}, k, seed)
     return with_state_and_phone(base, k, seed, lookup).select(
         "driver", "age", "years_driving", "state", "phone_number")
-

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
+from pyspark.sql.types import DoubleType, FloatType, IntegerType, LongType, StringType
 
 from rowcheck.operators.enrich import bounded_broadcast
 
@@ -34,10 +34,24 @@ def null_profile(df: DataFrame) -> DataFrame:
     return df.agg(*aggs).select(F.inline(entries))
 
 
-def approx_distincts(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per column, a HyperLogLog++ estimate of distinct non-NULL values, all
-    columns in one aggregate: column_name, distinct_estimate."""
-    agg = df.agg(*[F.approx_count_distinct(F.col(c), rsd).alias(f"_d{i}") for i, c in enumerate(df.columns)])
+def _sketch_input(df: DataFrame, c: str) -> F.Column:
+    """Values in a form the HLL sketch accepts (int, bigint, string), keeping
+    distinct values distinct: -0.0 and 0.0 count as one value, NaN as one."""
+    dt = df.schema[c].dataType
+    if isinstance(dt, (IntegerType, LongType, StringType)):
+        return F.col(c)
+    if isinstance(dt, (DoubleType, FloatType)):
+        return F.when(F.col(c) == 0, F.lit(0.0)).otherwise(F.col(c)).cast("string")
+    return F.col(c).cast("string")
+
+
+def approx_distincts(df: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Per column, an HLL sketch estimate of distinct non-NULL values (relative
+    standard error about 1.04 / 2^(lg_k/2), 0.8% at 14), all columns in one
+    aggregate: column_name, distinct_estimate. Sketches are compact binary
+    buffers that merge across tasks."""
+    agg = df.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_input(df, c), lg_k)).alias(f"_d{i}")
+                   for i, c in enumerate(df.columns)])
     entries = F.array(*[F.struct(F.lit(c).alias("column_name"),
                                  F.col(f"_d{i}").cast("double").alias("distinct_estimate"))
                         for i, c in enumerate(df.columns)])

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowcheck.operators import checks, dedup, diagnose, profile
-from rowcheck.operators.enrich import bounded_broadcast, key_counts
+from rowcheck.operators.enrich import key_counts, with_match
 from rowcheck.operators.defects import DUPLICATE_DRIVER
 from rowcheck.plans import taxi
+from rowcheck.rules import RuleSet
 from rowcheck.sources import runlog, tables
 from rowcheck.sources.declared import declared_query
 from rowcheck.sources.inputs import read_input
@@ -169,7 +170,7 @@ def trips_clone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_column_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.approx_distincts(trips(spark, data_dir), rsd=0.01)
+    return profile.approx_distincts(trips(spark, data_dir))
 
 
 def approx_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -230,7 +231,16 @@ def drivers_dq_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def driver_rule_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return checks.score(checked_drivers(spark, data_dir), taxi.driver_rules(), taxi.DRIVERS_DATASET)
+    """Counts of the eight driver rules. Uniqueness is scored from per-name
+    counts; the other rules need only the lookup matches, so the roster is
+    never joined to its own counts."""
+    roster, lookup = drivers(spark, data_dir), states(spark, data_dir)
+    matched = with_match(with_match(roster, "state", lookup, "state", "valid_us_state"),
+                         "state", lookup, "stateabv", "valid_us_state_abv")
+    rules = taxi.driver_rules()
+    others = RuleSet([r for r in rules if r.name != "driver_uniqueness"])
+    return checks.score(matched, others, taxi.DRIVERS_DATASET).unionByName(
+        checks.unique_key_score(roster, ["driver"], "driver_uniqueness", taxi.DRIVERS_DATASET))
 
 
 def driver_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ def spark():
     session = (SparkSession.builder.master("local[8]")
                .appName("rowcheck-tests")
                .config("spark.sql.shuffle.partitions", "8")
+               .config("spark.sql.codegen.hugeMethodLimit", "8000")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.checkpoint.dir", f"{scratch}/checkpoints")

@@ -17,8 +17,11 @@ def within(share_count, n, p):
     assert abs(share_count / n - p) <= 4 * se, (share_count / n, p)
 
 
-def test_draw_matches_known_value(spark):
-    assert spark.range(1).select(F.expr(draws.draw("'7'", "42", "a"))).first()[0] == 1212794218
+def test_draws_are_keyed_and_in_range(spark):
+    d = F.expr(draws.render(draws.draw("a"), "id", "42"))
+    first = [r[0] for r in spark.range(50).select(d).collect()]
+    again = [r[0] for r in spark.range(50).repartition(5).orderBy("id").select(d).collect()]
+    assert first == again and all(0 <= v < 2 ** 32 for v in first) and len(set(first)) == 50
 
 
 @pytest.fixture(scope="module")
@@ -71,10 +74,11 @@ def test_draws_are_stable_under_repartitioning(source):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_roster_attribute_rates(spark, root, source):
+def test_roster_attribute_rates(spark, root):
     lookup = read_input(spark, f"{root}/sf0.01", taxi.STATES)
-    roster = defects.dirty_drivers(source.union(source.withColumn("driver", F.concat("driver", F.lit("#2")))),
-                                   lookup, 11)
+    # made-up driver names, enough of them for tight rate checks
+    names = spark.range(20000).select(F.concat(F.lit("Test Driver "), F.col("id").cast("string")).alias("driver"))
+    roster = defects.dirty_drivers(names, lookup, 11)
     n = roster.count()
     codes = [r.stateabv for r in lookup.select("stateabv").distinct().collect()]
     names = [r.state for r in lookup.select("state").distinct().collect()]

@@ -69,3 +69,22 @@ def test_cofailures_bounded_by_single_failures(spark, data):
 def test_repartitioning_changes_nothing(spark, data):
     df = trips(spark, data)
     assert rows(checks.score(df, taxi.trip_rules(), "d")) == rows(checks.score(df.repartition(7), taxi.trip_rules(), "d"))
+
+
+def test_distinct_estimates_within_five_percent(spark, data):
+    from rowcheck.operators import profile
+    df = trips(spark, data)
+    est = {r.column_name: r.distinct_estimate for r in profile.approx_distincts(df).collect()}
+    exact = df.agg(*[F.countDistinct(c).alias(c) for c in df.columns]).first().asDict()
+    for c, n in exact.items():
+        assert abs(est[c] - n) <= 0.05 * n + 1e-9, (c, est[c], n)
+
+
+def test_lineitem_scores_equal_row_level_scores(spark, data):
+    from rowcheck.plans import lineitem
+    from rowcheck.sources.inputs import read_input
+    fast = lineitem.lineitem_rule_scores(spark, data)
+    rows_level = checks.score(lineitem.checked_lineitems(read_input(spark, data, "lineitem"),
+                                                         read_input(spark, data, "orders")),
+                              lineitem.lineitem_rules(), lineitem.DATASET)
+    assert rows(fast) == rows(rows_level)
