@@ -3,14 +3,13 @@ committed progress mark, appends them to the checked table and accumulates
 rule counts.
 
 Layout under the job folder:
-  rows/run=N/    checked rows of run N (overwritten if run N is retried)
-  counts/run=N/  rule counts of run N
-  marks/run=N/   the progress mark of run N, written last
+  rows/run=N/   checked rows of run N (overwritten if run N is redone)
+  marks/run=N/  run N's progress mark and rule counts, written last
 
 Run N is committed once its mark exists. A run that stops before that is
 redone from the same mark, covering the same rows, and overwrites its own
-folders, so rows are appended and counted exactly once. Readers take only
-committed runs.
+rows, so rows are appended and counted exactly once. Counts are committed in
+the same file as the mark, and readers take only committed runs.
 """
 
 from __future__ import annotations
@@ -33,6 +32,7 @@ class IncrementalCheck:
         self.spark, self.source, self.rules, self.dataset = spark, source, rules, dataset
         self.mark_col, self.folder = mark_col, folder.rstrip("/")
         self.log_table, self.pipeline_id = log_table, pipeline_id
+        self.mark_type = source.schema[mark_col].dataType.simpleString()
 
     def _marks(self) -> DataFrame | None:
         path = f"{self.folder}/marks"
@@ -47,12 +47,31 @@ class IncrementalCheck:
         return (int(row["run"]), row["mark"]) if row else (0, None)
 
     def _lit(self, value):
-        return typed_literal(value, self.source.schema[self.mark_col].dataType.simpleString())
+        return typed_literal(value, self.mark_type)
 
     def pending(self, mark) -> DataFrame:
         c = F.col(self.mark_col)
         return self.source if mark is None else self.source.filter(c > self._lit(mark))
 
+    def _run(self, n: int, lo, hi, started_at: dt.datetime | None) -> None:
+        """Check rows with mark in (lo, hi] as run ``n`` and commit it."""
+        c = F.col(self.mark_col)
+        batch = self.pending(lo).filter(c <= self._lit(hi))
+        watched, obs = checks.observed(batch, self.rules, f"incremental_{n}")
+        watched.write.mode("overwrite").parquet(f"{self.folder}/rows/run={n}")
+        scores = checks.observed_scores(self.spark, obs, self.rules, self.dataset)
+        if self.log_table:
+            run_id = runlog.event_id(self.folder, str(n))
+            runlog.record_run(self.spark, self.log_table, scores, self.pipeline_id or self.dataset, run_id,
+                              started_at)
+        self._commit(n, hi, scores)
+
+    def _commit(self, n: int, mark, scores: DataFrame) -> None:
+        counts = scores.select(F.collect_list(F.struct("expectation", "passing_records", "failing_records"))
+                               .alias("counts"))
+        (counts.select(F.lit(n).alias("run"), self._lit(mark).alias("mark"), "counts")
+               .write.mode("overwrite").parquet(f"{self.folder}/marks/run={n}"))
+
     def run_once(self, span: dt.timedelta) -> bool:
         """Check the rows with mark in (last mark, first pending mark + span].
         Equal mark values always fall in the same run. Returns False when
@@ -61,29 +80,26 @@ class IncrementalCheck:
         first = self.pending(mark).agg(F.min(self.mark_col)).first()[0]
         if first is None:
             return False
-        hi = first + span
-        c = F.col(self.mark_col)
-        batch = self.pending(mark).filter(c <= self._lit(hi))
-        n = run + 1
-        watched, obs = checks.observed(batch, self.rules, f"incremental_{n}")
-        watched.write.mode("overwrite").parquet(f"{self.folder}/rows/run={n}")
-        scores = checks.observed_scores(self.spark, obs, self.rules, self.dataset)
-        scores.write.mode("overwrite").parquet(f"{self.folder}/counts/run={n}")
-        if self.log_table:
-            run_id = runlog.event_id(self.folder, str(n))
-            runlog.record_run(self.spark, self.log_table, scores, self.pipeline_id or self.dataset, run_id)
-        self._commit(n, hi)
+        self._run(run + 1, mark, first + span, None)
         return True
 
-    def _commit(self, n: int, mark) -> None:
-        (self.spark.createDataFrame([(n, mark)], f"run int, mark {self.source.schema[self.mark_col].dataType.simpleString()}")
-             .write.mode("overwrite").parquet(f"{self.folder}/marks/run={n}"))
-
     def run_all(self, span: dt.timedelta) -> int:
-        runs = 0
-        while self.run_once(span):
+        """Process every pending row, ``span`` of marks per run. The pending
+        range is measured once; rows arriving meanwhile wait for the next call."""
+        run, mark = self.committed()
+        lo_hi = self.pending(mark).agg(F.min(self.mark_col), F.max(self.mark_col)).first()
+        first, last = lo_hi[0], lo_hi[1]
+        if first is None:
+            return 0
+        started = runlog.next_start_time(self.spark.table(self.log_table)) if self.log_table else None
+        runs, hi = 0, first + span
+        while True:
+            hi = min(hi, last)
+            self._run(run + runs + 1, mark, hi, started + dt.timedelta(minutes=runs) if started else None)
             runs += 1
-        return runs
+            if hi >= last:
+                return runs
+            mark, hi = hi, hi + span
 
     def checked_rows(self) -> DataFrame:
         """Rows of committed runs, as checked (original columns)."""
@@ -92,11 +108,17 @@ class IncrementalCheck:
         return rows.filter(F.col("run") <= run).drop("run")
 
     def cumulative_scores(self) -> DataFrame:
-        run, _ = self.committed()
-        counts = self.spark.read.schema(checks.SCORE_SCHEMA + ", run int").parquet(f"{self.folder}/counts")
-        return (counts.filter(F.col("run") <= run).groupBy("dataset", "expectation")
-                      .agg(F.sum("passing_records").alias("passing_records"),
-                           F.sum("failing_records").alias("failing_records")))
+        """Counts summed over committed runs: dataset, expectation,
+        passing_records, failing_records."""
+        marks = self._marks()
+        if marks is None:
+            return self.spark.createDataFrame([], checks.SCORE_SCHEMA)
+        per_rule = marks.select(F.explode("counts").alias("c"))
+        return (per_rule.groupBy(F.col("c.expectation").alias("expectation"))
+                        .agg(F.sum("c.passing_records").alias("passing_records"),
+                             F.sum("c.failing_records").alias("failing_records"))
+                        .select(F.lit(self.dataset).alias("dataset"), "expectation",
+                                "passing_records", "failing_records"))
 
 
 def incremental_trips_dq(spark: SparkSession, data_dir: str, span_days: int = 30) -> DataFrame:

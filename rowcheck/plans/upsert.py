@@ -57,7 +57,7 @@ def arrival_cuts(df: DataFrame, col: str, batches: int) -> list:
     return sorted(set(cuts))
 
 
-def trip_upsert_merge(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
+def trip_upsert_merge(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """Apply the trips in ``batches`` arrival-ordered batches (equal arrival
     times share a batch) to the current-trips table; return its rows."""
     from rowcheck.plans.taxi_jobs import VERSION_ORDER, trips

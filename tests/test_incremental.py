@@ -18,7 +18,7 @@ def test_restart_after_a_stop_counts_each_row_once(spark, root, tmp_path, monkey
     assert job.run_once(dt.timedelta(days=40))
     real = IncrementalCheck._commit
 
-    def stop(self, n, mark):
+    def stop(self, n, mark, scores):
         raise RuntimeError("stopped before commit")
 
     monkeypatch.setattr(IncrementalCheck, "_commit", stop)
