@@ -71,10 +71,12 @@ def approx_quantiles(df: DataFrame, c: str, probabilities: list[float], accuracy
 
 def heavy_hitters(df: DataFrame, key: str, share: float, out: str = "rows") -> DataFrame:
     """Values of ``key`` (non-NULL) holding at least ``share`` of the non-NULL
-    rows, with their row counts. Counts are exact: one partial/final
-    aggregation, and the total is a scalar subquery over the same aggregate,
-    whose shuffle Spark reuses."""
+    rows, with their exact row counts, in one pass over ``df``: per-value
+    counts (partial aggregation, so a hot value costs one row per task) are
+    checkpointed to the session's checkpoint folder, and the total and the
+    threshold come from that much smaller table."""
     counts = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias(out))
+    counts = counts.checkpoint(eager=True)
     total = counts.agg(F.sum(out)).scalar()
     return counts.filter(F.col(out) >= F.lit(share) * total)
 

@@ -155,7 +155,7 @@ def latest_run_events(spark: SparkSession, data_dir: str) -> DataFrame:
     log = read_input(spark, data_dir, taxi.RUN_LOG)
     latest = runlog.latest_runs(log).select("pipeline_id", "update_id")
     events = runlog.progress_events(log)
-    return events.join(F.broadcast(latest), ["pipeline_id", "update_id"], "left_semi").select(*events.columns)
+    return events.join(latest, ["pipeline_id", "update_id"], "left_semi").select(*events.columns)
 
 
 def scalar_subquery_gate(spark: SparkSession, data_dir: str, name: str = defects.DUPLICATE_DRIVER,

@@ -97,9 +97,10 @@ def quality_report(log: DataFrame) -> DataFrame:
     """For each pipeline's latest started run, passing and failing counts per
     dataset and expectation. Late events count for their own run; a latest
     run without counts yields no rows for its pipeline. The latest-run table
-    has one row per pipeline and joins by broadcast."""
+    has one row per pipeline; adaptive execution broadcasts it when its
+    measured size is small."""
     latest = latest_runs(log).select("pipeline_id", "update_id")
-    ev = progress_events(log).join(F.broadcast(latest), ["pipeline_id", "update_id"], "left_semi")
+    ev = progress_events(log).join(latest, ["pipeline_id", "update_id"], "left_semi")
     rows = ev.select("pipeline_id", F.explode(_payload(F.col("details"))).alias("e"))
     return (rows.groupBy("pipeline_id", F.col("e.dataset").alias("dataset"),
                          F.col("e.name").alias("expectation"))
@@ -127,38 +128,32 @@ def _fail_rate(passing: Column, failing: Column) -> Column:
 
 def run_delta(log: DataFrame) -> DataFrame:
     """Each pipeline's latest run against the run started just before it, per
-    dataset and expectation: failure rates and their change."""
+    dataset and expectation: failure rates and their change. Run sums are
+    computed once; each run is tagged as latest or previous and the two
+    rates are pivoted by conditional aggregation."""
     starts = log.filter(F.col("event_type") == RUN_START).select(
         F.col("origin.pipeline_id").alias("pipeline_id"),
         F.struct(F.col("timestamp").alias("ts"), F.col("origin.update_id").alias("uid")).alias("s"))
     latest = starts.groupBy("pipeline_id").agg(F.max("s").alias("l"))
-    latest_b = F.broadcast(latest)
-    prev = (starts.join(latest_b, "pipeline_id")
+    prev = (starts.join(latest, "pipeline_id")
                   .filter((F.col("s") < F.col("l")) & (F.col("s.uid") != F.col("l.uid")))
                   .groupBy("pipeline_id").agg(F.max("s").alias("q")))
     runs = latest.join(prev, "pipeline_id", "left").select(
         "pipeline_id", F.col("l.uid").alias("latest_update_id"), F.col("q.uid").alias("previous_update_id"))
-    sums = run_sums(log).select("update_id", "dataset", "expectation",
-                                _fail_rate(F.col("passing_records"), F.col("failing_records")).alias("rate"))
-    runs_b = F.broadcast(runs)
-    keys = ["pipeline_id", "dataset", "expectation"]
-
-    def side(run_col: str, tag: str, rate_name: str) -> DataFrame:
-        joined = sums.join(runs_b, sums["update_id"] == runs_b[run_col])
-        return joined.select(*[F.col(k).alias(f"{tag}_{k}") for k in keys], F.col("rate").alias(rate_name))
-
-    l_rows = side("latest_update_id", "l", "latest_fail_rate")
-    q_rows = side("previous_update_id", "q", "previous_fail_rate")
-    cond = None
-    for k in keys:
-        c = F.col(f"l_{k}").eqNullSafe(F.col(f"q_{k}"))
-        cond = c if cond is None else cond & c
-    both = l_rows.join(q_rows, cond, "full_outer").select(
-        *[F.coalesce(F.col(f"l_{k}"), F.col(f"q_{k}")).alias(k) for k in keys],
-        "latest_fail_rate", "previous_fail_rate")
-    out = both.join(runs_b, "pipeline_id")
-    return out.select(*keys, "latest_update_id", "previous_update_id", "latest_fail_rate",
-                      "previous_fail_rate",
+    roles = runs.select("pipeline_id", "latest_update_id", "previous_update_id", F.inline(F.array(
+        F.struct(F.col("latest_update_id").alias("_uid"), F.lit(True).alias("_is_latest")),
+        F.struct(F.col("previous_update_id").alias("_uid"), F.lit(False).alias("_is_latest"))))
+    ).filter(F.col("_uid").isNotNull())
+    sums = run_sums(log).select(F.col("update_id").alias("_uid"), "dataset", "expectation",
+                                _fail_rate(F.col("passing_records"), F.col("failing_records")).alias("_rate"))
+    tagged = sums.join(roles, "_uid")
+    out = tagged.groupBy("pipeline_id", "dataset", "expectation").agg(
+        F.first("latest_update_id").alias("latest_update_id"),
+        F.first("previous_update_id", ignorenulls=True).alias("previous_update_id"),
+        F.max(F.when(F.col("_is_latest"), F.col("_rate"))).alias("latest_fail_rate"),
+        F.max(F.when(~F.col("_is_latest"), F.col("_rate"))).alias("previous_fail_rate"))
+    return out.select("pipeline_id", "dataset", "expectation", "latest_update_id", "previous_update_id",
+                      "latest_fail_rate", "previous_fail_rate",
                       (F.col("latest_fail_rate") - F.col("previous_fail_rate")).alias("delta"))
 
 

@@ -52,5 +52,5 @@ def current_report(spark: SparkSession, folder: str) -> DataFrame:
     latest started run, counts per dataset and expectation."""
     sums = spark.read.parquet(f"{folder}/sums")
     latest = spark.read.parquet(f"{folder}/latest").select("pipeline_id", "update_id")
-    return (sums.join(F.broadcast(latest), ["pipeline_id", "update_id"], "left_semi")
+    return (sums.join(latest, ["pipeline_id", "update_id"], "left_semi")
                 .select("pipeline_id", "dataset", "expectation", "passing_records", "failing_records"))
