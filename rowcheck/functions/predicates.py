@@ -16,6 +16,7 @@ ColumnLike = Column | str
 
 
 def as_col(c: ColumnLike) -> Column:
+    """A column name or Column as a Column."""
     return F.col(c) if isinstance(c, str) else c
 
 

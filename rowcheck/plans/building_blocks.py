@@ -78,58 +78,72 @@ def _driver_rule(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def rule_distance_range(spark, data_dir):
+    """Pass and fail counts of the trip_distance_validity rule over the trips."""
     return _trip_rule(spark, data_dir, "trip_distance_validity")
 
 
 def rule_fare_range(spark, data_dir):
+    """Pass and fail counts of the fare_amount_validity rule over the trips."""
     return _trip_rule(spark, data_dir, "fare_amount_validity")
 
 
 def rule_fare_precision(spark, data_dir):
+    """Pass and fail counts of the fare_amount_precision rule over the trips."""
     return _trip_rule(spark, data_dir, "fare_amount_precision")
 
 
 def rule_zip_range(spark, data_dir):
+    """Pass and fail counts of the pickup_zip_validity rule over the trips."""
     return _trip_rule(spark, data_dir, "pickup_zip_validity")
 
 
 def rule_time_order(spark, data_dir):
+    """Pass and fail counts of the pickup_dropoff_compliance rule over the trips."""
     return _trip_rule(spark, data_dir, "pickup_dropoff_compliance")
 
 
 def rule_trip_driver_present(spark, data_dir):
+    """Pass and fail counts of the driver_completeness rule over the trips."""
     return _trip_rule(spark, data_dir, "driver_completeness")
 
 
 def rule_driver_present(spark, data_dir):
+    """Pass and fail counts of the driver_completeness rule over the checked roster."""
     return _driver_rule(spark, data_dir, "driver_completeness")
 
 
 def rule_driver_unique(spark, data_dir):
+    """Pass and fail counts of the driver_uniqueness rule over the checked roster."""
     return _driver_rule(spark, data_dir, "driver_uniqueness")
 
 
 def rule_age_range(spark, data_dir):
+    """Pass and fail counts of the age_validity rule over the checked roster."""
     return _driver_rule(spark, data_dir, "age_validity")
 
 
 def rule_phone_present(spark, data_dir):
+    """Pass and fail counts of the phone_number_completeness rule over the checked roster."""
     return _driver_rule(spark, data_dir, "phone_number_completeness")
 
 
 def rule_phone_format(spark, data_dir):
+    """Pass and fail counts of the phone_number_validity rule over the checked roster."""
     return _driver_rule(spark, data_dir, "phone_number_validity")
 
 
 def rule_experience_range(spark, data_dir):
+    """Pass and fail counts of the years_driving_validity rule over the checked roster."""
     return _driver_rule(spark, data_dir, "years_driving_validity")
 
 
 def rule_state_present(spark, data_dir):
+    """Pass and fail counts of the state_completeness rule over the checked roster."""
     return _driver_rule(spark, data_dir, "state_completeness")
 
 
 def rule_state_known(spark, data_dir):
+    """Pass and fail counts of the state_validity rule over the checked roster."""
     return _driver_rule(spark, data_dir, "state_validity")
 
 
@@ -235,18 +249,22 @@ def _gen(spark, data_dir, outputs, seed=42):
 
 
 def gen_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drawn trip distances keyed by trip id: 5% -99..0, 90% 0..19, 5% 100,000..9,999,999."""
     return _gen(spark, data_dir, {"trip_distance": defects.distance()})
 
 
 def gen_fare(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drawn fares keyed by trip id: negative, ordinary or huge, rounded to 0, 1, 2 or 5 places."""
     return _gen(spark, data_dir, {"fare_amount": f"round({defects.fare()}, 5)"})
 
 
 def gen_zip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drawn pickup zips keyed by trip id: 5% three digits, 90% five, 5% eight."""
     return _gen(spark, data_dir, {"pickup_zip": defects.pickup_zip()})
 
 
 def gen_driver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drawn driver names keyed by trip id: 5% NULL, 5% the fixed duplicate name, 90% invented."""
     return _gen(spark, data_dir, {"driver": defects.driver()})
 
 
@@ -258,6 +276,7 @@ def gen_state(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
 
 
 def gen_phone(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """A drawn phone number for every roster name, in assorted layouts, too long, too short or NULL."""
     return draws.apply(drivers(spark, data_dir).select("driver"), {"phone_number": defects.phone()},
                        defects.roster_key(), seed)
 

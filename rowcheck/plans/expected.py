@@ -8,8 +8,10 @@ from importlib import resources
 
 
 def names() -> list[str]:
+    """Names of the jobs that have reference SQL."""
     return sorted(p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql"))
 
 
 def sql(name: str) -> str:
+    """The reference SQL of one job."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()

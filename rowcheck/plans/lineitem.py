@@ -15,6 +15,7 @@ DATASET = "lineitem"
 
 
 def lineitem_rules() -> RuleSet:
+    """The five line-item rules; line_uniqueness reads the helper column line_entries."""
     return RuleSet([
         ("quantity_validity", in_range("l_quantity", gt=0, lt=50)),
         ("price_precision", max_scale("l_extendedprice", 2)),

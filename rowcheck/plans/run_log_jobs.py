@@ -14,14 +14,17 @@ from rowcheck.sources.workspace import Workspace
 
 
 def log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The input run log."""
     return read_input(spark, data_dir, taxi.RUN_LOG)
 
 
 def quality_report_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pipeline's latest started run: summed counts per dataset and expectation."""
     return runlog.quality_report(log(spark, data_dir))
 
 
 def latest_run_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pipeline: the most recently started run and its start time."""
     return runlog.latest_runs(log(spark, data_dir))
 
 
@@ -40,14 +43,17 @@ def run_log_events(spark: SparkSession, data_dir: str, pipeline_id: str | None =
 
 
 def run_log_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per logged expectation result, each progress event once, across all runs."""
     return runlog.expectation_results(log(spark, data_dir))
 
 
 def run_score_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summed counts per run, dataset and expectation, with the run's start time."""
     return runlog.run_history(log(spark, data_dir))
 
 
 def run_score_delta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failure rates of each pipeline's latest run, the run before it, and the change."""
     return runlog.run_delta(log(spark, data_dir))
 
 

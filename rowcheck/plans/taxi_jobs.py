@@ -23,14 +23,17 @@ from rowcheck.sources.workspace import Workspace
 
 
 def trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The input trips table."""
     return read_input(spark, data_dir, taxi.TRIPS)
 
 
 def drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The input driver roster."""
     return read_input(spark, data_dir, taxi.DRIVERS)
 
 
 def states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The input state lookup."""
     return read_input(spark, data_dir, taxi.STATES)
 
 
@@ -113,6 +116,7 @@ def trips_quarantine_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_failure_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per exact sorted set of failing trip rules."""
     return checks.failure_signatures(trips(spark, data_dir), taxi.trip_rules())
 
 
@@ -125,18 +129,22 @@ def trip_scores_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_rule_pass_rates(spark: SparkSession, data_dir: str, fraction: float = 0.01,
                             seed: int = 42) -> DataFrame:
+    """Trip rule pass rates estimated from a seeded Bernoulli sample of trips."""
     return checks.sampled_pass_rates(trips(spark, data_dir), taxi.trip_rules(), fraction, seed)
 
 
 def missing_driver_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips whose driver is NULL (empty strings are not missing)."""
     return diagnose.find_missing(trips(spark, data_dir), "driver")
 
 
 def overlong_pickup_zips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips whose pickup zip prints as more than five characters."""
     return diagnose.find_overlong(trips(spark, data_dir), "pickup_zip", 5)
 
 
 def excess_precision_fares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips whose fare changes when rounded half-up to two places."""
     return diagnose.find_excess_scale(trips(spark, data_dir), "fare_amount", 2)
 
 
@@ -148,10 +156,12 @@ def sample_violations(spark: SparkSession, data_dir: str, rule: str = "driver_co
 
 
 def trips_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL, NaN and present values per trip column."""
     return profile.null_profile(trips(spark, data_dir))
 
 
 def trip_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip rows delivered more than once, identical in every column, with their copies."""
     return dedup.exact_duplicates(trips(spark, data_dir))
 
 
@@ -160,6 +170,7 @@ VERSION_ORDER = ["ingested_at", "tpep_pickup_datetime", "tpep_dropoff_datetime",
 
 
 def trip_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per trip id: the latest arrival, ties by the remaining columns."""
     return dedup.latest_version(trips(spark, data_dir), "trip_id", VERSION_ORDER)
 
 
@@ -170,27 +181,33 @@ def trips_clone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_column_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct values per trip column, from HLL sketches in one pass."""
     return profile.approx_distincts(trips(spark, data_dir))
 
 
 def approx_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate fare quantiles at 1%, 25%, 50%, 75% and 99%."""
     q = profile.approx_quantiles(trips(spark, data_dir), "fare_amount", [0.01, 0.25, 0.5, 0.75, 0.99])
     return q.select("p", F.col("quantile").alias("fare_quantile"))
 
 
 def approx_driver_heavy_hitters(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
+    """Drivers with at least ``share`` of the trips that name a driver, with their trip counts."""
     return profile.heavy_hitters(trips(spark, data_dir), "driver", share, "est_rows")
 
 
 def distinct_trip_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct driver values of trips, NULL included."""
     return trips(spark, data_dir).select("driver").distinct()
 
 
 def trip_driver_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip drivers with no roster row, with their trip counts."""
     return profile.orphans(trips(spark, data_dir), "driver", drivers(spark, data_dir), "driver", "trip_rows")
 
 
 def driver_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Driver names differing only in case or white space, across trips and roster."""
     out = profile.name_variants({"trip": trips(spark, data_dir), "roster": drivers(spark, data_dir)}, "driver")
     return out.select("name_key", "spellings", "trip_rows", "roster_rows")
 
@@ -244,6 +261,7 @@ def driver_rule_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def driver_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checked roster rows with one never-NULL flag per driver rule (not published)."""
     return checks.with_status(checked_drivers(spark, data_dir), taxi.driver_rules())
 
 
@@ -279,34 +297,41 @@ def driver_subset_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def state_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status rows failing the state validity rule."""
     return checks.where_status(driver_status(spark, data_dir), failed=["state_validity"])
 
 
 def quarantine_age_passed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the age-or-state quarantine subset that passed the age rule."""
     _, quarantined = checks.split_status(driver_status(spark, data_dir), taxi.SUBSET_RULES)
     return checks.where_status(quarantined, passed=["age_validity"])
 
 
 def status_table_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the driver status table and list its columns in order."""
     ws = Workspace.for_inputs(spark, data_dir)
     driver_status_table(spark, data_dir)
     return tables.describe(spark, ws.table("taxi_driver_dq_status"))
 
 
 def quarantine_with_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined roster rows with the sorted names of the rules they fail."""
     out = checks.with_failed_rules(checked_drivers(spark, data_dir), taxi.driver_rules())
     return out.filter(F.size("failed_rules") > 0)
 
 
 def driver_failure_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checked roster rows per exact sorted set of failing driver rules."""
     return checks.failure_signatures(checked_drivers(spark, data_dir), taxi.driver_rules())
 
 
 def driver_rule_cofailures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows failing both rules, for every pair of driver rules."""
     return checks.cofailures(checked_drivers(spark, data_dir), taxi.driver_rules())
 
 
 def driver_entry_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roster rows per exact driver value, NULL as one group."""
     return key_counts(drivers(spark, data_dir), ["driver"], "num_driver_entries")
 
 
@@ -316,37 +341,45 @@ def hot_driver_row_count(spark: SparkSession, data_dir: str, name: str = DUPLICA
 
 
 def hot_driver_records(spark: SparkSession, data_dir: str, name: str = taxi.SHARED_DRIVER) -> DataFrame:
+    """Every roster row carrying ``name``."""
     return diagnose.find_records(drivers(spark, data_dir), "driver", name)
 
 
 def negated_age_rule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roster rows with age at most zero (NULL ages are left out)."""
     return diagnose.find_false(drivers(spark, data_dir), "age <= 0")
 
 
 def top_duplicate_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five most frequent roster names with their row counts."""
     return diagnose.top_keys(drivers(spark, data_dir), "driver", 5, "driver_count")
 
 
 def top_age_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five oldest roster rows above age 100."""
     return diagnose.top_outliers(drivers(spark, data_dir), "age", 100, 5,
                                  tie_break=["driver", "years_driving", "state", "phone_number"])
 
 
 def phone_layout_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roster rows per phone layout, zero counts included."""
     return profile.classify(drivers(spark, data_dir), "phone_number", taxi.PHONE_LAYOUTS, "missing", "invalid")
 
 
 # ---------------------------------------------------------------- lookup
 
 def invalid_state_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roster states matching no lookup name or code, with their row counts."""
     return profile.unmatched_values(drivers(spark, data_dir), "state", states(spark, data_dir), ["state", "stateabv"])
 
 
 def state_lookup_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per lookup pair: roster rows matching its name and rows matching its code."""
     return profile.lookup_usage(drivers(spark, data_dir), "state", states(spark, data_dir), "state", "stateabv")
 
 
 def state_lookup_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lookup names or codes that occur on more than one lookup row."""
     return profile.repeated_values(states(spark, data_dir), ["state", "stateabv"])
 
 
@@ -403,5 +436,6 @@ def schema_report(spark: SparkSession, frames: dict[str, DataFrame], expected: d
 
 
 def input_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected and actual column types of the input tables, with a verdict per column."""
     frames = {t: read_input(spark, data_dir, t) for t in EXPECTED_TYPES}
     return schema_report(spark, frames, EXPECTED_TYPES)

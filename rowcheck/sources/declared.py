@@ -52,6 +52,7 @@ def _balanced(text: str, start: int) -> int:
 
 
 def parse_declaration(statement: str) -> Declaration:
+    """Split a declaration into its name, constraints and query."""
     m = _HEAD.match(statement)
     if not m:
         raise ValueError("expected CREATE OR REFRESH MATERIALIZED VIEW <name> (...) AS <query>")

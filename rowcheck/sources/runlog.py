@@ -184,6 +184,7 @@ def event_id(*parts: str) -> str:
 
 
 def new_run_id() -> str:
+    """A fresh run id."""
     return str(uuid.uuid4())
 
 

@@ -73,6 +73,7 @@ def register_view(df: DataFrame, name: str) -> DataFrame:
 
 
 def set_comment(spark: SparkSession, name: str, comment: str) -> None:
+    """Set the comment of table ``name``."""
     spark.sql(f"COMMENT ON TABLE {name} IS '{comment.replace(chr(39), chr(39) * 2)}'")
 
 
