@@ -34,13 +34,51 @@ def key_counts(df: DataFrame, keys: list[str], out: str = "count") -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(out))
 
 
-def with_key_count(df: DataFrame, keys: list[str], out: str) -> DataFrame:
+# A key with at least this many rows is spread over several join tasks.
+HOT_KEY_ROWS = 1_000_000
+# At most this many hot keys are handled that way (the largest ones).
+MAX_HOT_KEYS = 10_000
+# Number of tasks a hot key's rows are spread over.
+HOT_KEY_SALTS = 32
+
+
+def with_key_count(df: DataFrame, keys: list[str], out: str, hot_rows: int = HOT_KEY_ROWS,
+                   salts: int = HOT_KEY_SALTS, max_hot_keys: int = MAX_HOT_KEYS) -> DataFrame:
     """Add ``out``: the number of rows of ``df`` sharing this row's key, NULL
-    when any key column is NULL (equality never matches NULL)."""
-    renamed = [F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)]
-    counts = df.groupBy(*renamed).agg(F.count(F.lit(1)).alias(out))
-    cond = None
+    when any key column is NULL (equality never matches NULL).
+
+    Counts are partial aggregates, so a hot key costs one row per task before
+    the shuffle. Joining them back would send every row of a hot key to one
+    task, so keys with at least ``hot_rows`` rows (the ``max_hot_keys``
+    largest, a bounded set that is broadcast) get their count row replicated
+    once per salt, and their rows, like rows with a NULL key, are spread over
+    ``salts`` join tasks by a random salt. Any salt finds the count, so the
+    result is exact whatever salt a retried task draws."""
+    n = len(keys)
+    counts = df.groupBy(*[F.col(k).alias(f"_ckey{i}") for i, k in enumerate(keys)]).agg(
+        F.count(F.lit(1)).alias("_cnt"))
+    hot = F.broadcast(counts.filter(F.col("_cnt") >= hot_rows).orderBy(F.col("_cnt").desc()).limit(max_hot_keys)
+                            .select(*[F.col(f"_ckey{i}").alias(f"_hot{i}") for i in range(n)],
+                                    F.lit(True).alias("_is_hot")))
+
+    def hot_match(cols: list[str]):
+        cond = None
+        for i, c in enumerate(cols):
+            e = F.col(c) == F.col(f"_hot{i}")
+            cond = e if cond is None else cond & e
+        return cond
+
+    any_null = F.lit(False)
+    for k in keys:
+        any_null = any_null | F.col(k).isNull()
+    spread = F.col("_is_hot").isNotNull() | any_null
+    rows = (df.join(hot, hot_match(keys), "left")
+              .withColumn("_salt", F.when(spread, F.floor(F.rand() * salts).cast("int")).otherwise(F.lit(0)))
+              .select(*df.columns, "_salt"))
+    salt_list = F.when(F.col("_is_hot").isNotNull(), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    side = (counts.join(hot, hot_match([f"_ckey{i}" for i in range(n)]), "left")
+                  .select(*[f"_ckey{i}" for i in range(n)], "_cnt", F.explode(salt_list).alias("_csalt")))
+    cond = F.col("_salt") == F.col("_csalt")
     for i, k in enumerate(keys):
-        c = df[k] == counts[f"_key{i}"]
-        cond = c if cond is None else cond & c
-    return df.join(counts, cond, "left").select(*[df[c] for c in df.columns], counts[out])
+        cond = cond & (F.col(k) == F.col(f"_ckey{i}"))
+    return rows.join(side, cond, "left").select(*df.columns, F.col("_cnt").alias(out))
