@@ -147,12 +147,12 @@ def lookup_usage(df: DataFrame, c: str, lookup: DataFrame, name_col: str, code_c
                       F.coalesce("code_rows", F.lit(0)).cast("bigint").alias("code_rows"))
 
 
-def orphans(df: DataFrame, c: str, reference: DataFrame, ref_col: str, out: str = "rows") -> DataFrame:
+def orphans(df: DataFrame, c: str, parent: DataFrame, parent_col: str, out: str = "rows") -> DataFrame:
     """Distinct non-NULL values of ``c`` with no equal value in
-    ``reference.ref_col``, with their row counts. Both sides are reduced to
+    ``parent.parent_col``, with their row counts. Both sides are reduced to
     distinct values before the anti-join."""
     counts = df.filter(F.col(c).isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias(out))
-    known = reference.select(F.col(ref_col).alias("_v")).where(F.col("_v").isNotNull()).distinct()
+    known = parent.select(F.col(parent_col).alias("_v")).where(F.col("_v").isNotNull()).distinct()
     return counts.join(known, counts[c] == known["_v"], "left_anti")
 
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating the expected result of a job, kept
+"""SQL (DuckDB dialect) stating the expected result of a job, kept
 beside the job as ``<job name>.sql``. The input tables are referred to by
 their names."""
 
@@ -8,10 +8,10 @@ from importlib import resources
 
 
 def names() -> list[str]:
-    """Names of the jobs that have reference SQL."""
+    """Names of the jobs that have expected-result SQL."""
     return sorted(p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql"))
 
 
 def sql(name: str) -> str:
-    """The reference SQL of one job."""
+    """The expected-result SQL of one job."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()

@@ -436,6 +436,6 @@ def schema_report(spark: SparkSession, frames: dict[str, DataFrame], expected: d
 
 
 def input_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Expected and actual column types of the input tables, with a verdict per column."""
+    """Expected and actual column types of the input tables, with an ok flag per column."""
     frames = {t: read_input(spark, data_dir, t) for t in EXPECTED_TYPES}
     return schema_report(spark, frames, EXPECTED_TYPES)

@@ -1,4 +1,5 @@
-"""Hand-written rows at the edges of every trip and driver rule."""
+"""Hand-written rows at the edges of every trip and driver rule. Names, phone
+numbers, places and times are made up for the test."""
 
 import datetime as dt
 from collections import Counter

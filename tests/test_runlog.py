@@ -1,4 +1,6 @@
-"""Run-log parsing and reports over hand-written events."""
+"""Run-log parsing and reports over hand-written events. The events, run ids
+and payloads, including the truncated and empty ones, are made up for the
+test."""
 
 import datetime as dt
 import json

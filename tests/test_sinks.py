@@ -1,4 +1,5 @@
-"""Sink guarantees: insert-only merge, guarded append, create once, refresh."""
+"""Sink guarantees: insert-only merge, guarded append, create once, refresh.
+The rows are made up for the test."""
 
 import uuid
 
