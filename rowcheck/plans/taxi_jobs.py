@@ -439,3 +439,31 @@ def input_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected and actual column types of the input tables, with an ok flag per column."""
     frames = {t: read_input(spark, data_dir, t) for t in EXPECTED_TYPES}
     return schema_report(spark, frames, EXPECTED_TYPES)
+
+
+# ---------------------------------------------------------------- versions and arrival
+
+def trip_correction_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip ids delivered in more than one distinct version (corrections):
+    trip_id, versions (distinct rows), deliveries (rows), first_arrival and
+    last_arrival. Exact copies are merged first, so both steps are partial
+    aggregations."""
+    src = trips(spark, data_dir)
+    copies = src.groupBy(*src.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    per_trip = copies.groupBy("trip_id").agg(
+        F.count(F.lit(1)).alias("versions"), F.sum("_copies").alias("deliveries"),
+        F.min("ingested_at").alias("first_arrival"), F.max("ingested_at").alias("last_arrival"))
+    return per_trip.filter(F.col("versions") >= 2)
+
+
+def arrival_delay_profile(spark: SparkSession, data_dir: str, late_after_hours: int = 24) -> DataFrame:
+    """Timeliness per pickup date (NULL pickups form one group): trips,
+    late_trips (arrived more than ``late_after_hours`` after the later of the
+    two trip times) and max_delay_seconds. Shows how much lateness a
+    watermark must allow."""
+    src = trips(spark, data_dir)
+    delay = F.expr("timestampdiff(MICROSECOND, greatest(tpep_pickup_datetime, tpep_dropoff_datetime), ingested_at)")
+    return (src.groupBy(F.to_date("tpep_pickup_datetime").alias("pickup_date"))
+               .agg(F.count(F.lit(1)).alias("trips"),
+                    F.count_if(delay > F.lit(late_after_hours * 3600 * 1_000_000)).alias("late_trips"),
+                    F.max(F.floor(delay / 1_000_000)).cast("bigint").alias("max_delay_seconds")))
