@@ -242,10 +242,11 @@ def fn_json_path(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- generators
 
-def _gen(spark, data_dir, outputs, seed=42):
+def _gen(spark, data_dir, outputs, seed=42, keep_times=False):
+    """Generated columns keyed by trip id, next to the trip id."""
     src = trips(spark, data_dir).select("trip_id", "tpep_pickup_datetime", "tpep_dropoff_datetime")
-    return draws.apply(src, outputs, "trip_id", seed).drop("tpep_pickup_datetime", "tpep_dropoff_datetime") \
-        if "_swap" not in outputs else draws.apply(src, outputs, "trip_id", seed)
+    out = draws.apply(src, outputs, "trip_id", seed)
+    return out if keep_times else out.drop("tpep_pickup_datetime", "tpep_dropoff_datetime")
 
 
 def gen_distance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -283,7 +284,7 @@ def gen_phone(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
 
 def gen_swap_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickup and dropoff exchanged on 5% of trips, keyed by trip id."""
-    out = _gen(spark, data_dir, {"_swap": defects.swap_chance()})
+    out = _gen(spark, data_dir, {"_swap": defects.swap_chance()}, keep_times=True)
     swap = F.col("_swap")
     return out.select("trip_id",
                       F.when(swap, F.col("tpep_dropoff_datetime")).otherwise(F.col("tpep_pickup_datetime"))
