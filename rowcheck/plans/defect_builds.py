@@ -19,7 +19,9 @@ def dirty_trips_build(spark: SparkSession, data_dir: str, seed: int = SEED) -> D
     a rerun keeps the first result."""
     ws = Workspace.for_inputs(spark, data_dir)
     src = read_input(spark, data_dir, taxi.TRIPS)
-    return tables.create_once(defects.dirty_trips(src, "trip_id", seed), ws.table("terrible_trips"))
+    out = tables.create_once(defects.dirty_trips(src, "trip_id", seed), ws.table("terrible_trips"))
+    ws.expose("terrible_trips")
+    return out
 
 
 def dirty_drivers_build(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
@@ -31,7 +33,9 @@ def dirty_drivers_build(spark: SparkSession, data_dir: str, seed: int = SEED) ->
     name = ws.table("taxi_drivers")
     tables.create_once(defects.dirty_drivers(src, lookup, seed), name)
     dups = defects.duplicate_rows(spark, defects.DUPLICATE_DRIVER, lookup, 20, seed)
-    return tables.append_if_fewer(dups, name, F.col("driver") == F.lit(defects.DUPLICATE_DRIVER), 2)
+    out = tables.append_if_fewer(dups, name, F.col("driver") == F.lit(defects.DUPLICATE_DRIVER), 2)
+    ws.expose("taxi_drivers")
+    return out
 
 
 def defect_sql_functions(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:

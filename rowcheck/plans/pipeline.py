@@ -35,6 +35,8 @@ def dq_run_entry(spark: SparkSession, data_dir: str, pipeline_id: str = taxi.TAX
                          ws.table("quarantined_drivers"), view_name="quarantine_drivers")
     tables.publish_split(status, _subset_route(), ws.new_path("drivers_subset"),
                          ws.table("valid_subset"), ws.table("quarantine_subset"))
+    ws.expose("states", "taxi_driver_dq_status", "valid_drivers", "quarantined_drivers", "valid_subset",
+              "quarantine_subset")
     log_name = run_log_table(ws, data_dir)
     run_id = runlog.record_run(spark, log_name, trip_scores.unionByName(driver_scores), pipeline_id)
     report = runlog.run_sums(spark.table(log_name)).filter(F.col("update_id") == F.lit(run_id))

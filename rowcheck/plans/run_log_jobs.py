@@ -66,6 +66,7 @@ def run_log_bad_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     _, _, bad = tables.publish_split(checked, F.col("reason").isNotNull(), ws.new_path("payload_split"),
                                      ws.table("run_log_usable_progress"),
                                      ws.table("run_log_quarantined_progress"))
+    ws.expose("run_log_usable_progress", "run_log_quarantined_progress")
     return bad.select("id", "timestamp", "pipeline_id", "update_id", "flow_name", "reason")
 
 

@@ -58,6 +58,7 @@ def publish_checked(ws: Workspace, df: DataFrame, name: str, comment: str, rules
     the same pass (an observation on the write). Returns the scores."""
     watched, obs = checks.observed(df, rules, f"scores_{name.replace('`', '').replace('.', '_')}")
     tables.materialize(watched, ws.table(name), comment)
+    ws.expose(name)
     return checks.observed_scores(ws.spark, obs, rules, dataset)
 
 
@@ -101,7 +102,9 @@ def trip_status_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish terrible_trips_dq_status: every trip plus one pass flag per rule."""
     ws = Workspace.for_inputs(spark, data_dir)
     status = checks.with_status(trips(spark, data_dir), taxi.trip_rules())
-    return tables.materialize(status, ws.table("terrible_trips_dq_status"))
+    tables.materialize(status, ws.table("terrible_trips_dq_status"))
+    ws.expose("terrible_trips_dq_status")
+    return spark.table(ws.table("terrible_trips_dq_status"))
 
 
 def trips_quarantine_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,6 +115,7 @@ def trips_quarantine_split(spark: SparkSession, data_dir: str) -> DataFrame:
     out, _, _ = tables.publish_split(flagged, checks.QUARANTINE_FLAG, ws.new_path("trips_split"),
                                      ws.table("valid_trips"), ws.table("quarantined_trips"),
                                      view_name="quarantine_trips")
+    ws.expose("valid_trips", "quarantined_trips")
     return out
 
 
@@ -177,7 +181,9 @@ def trip_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
 def trips_clone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot of trips, written only if the snapshot is absent."""
     ws = Workspace.for_inputs(spark, data_dir)
-    return tables.snapshot(trips(spark, data_dir), ws.table("trips_snapshot"))
+    out = tables.snapshot(trips(spark, data_dir), ws.table("trips_snapshot"))
+    ws.expose("trips_snapshot")
+    return out
 
 
 def approx_column_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -268,7 +274,9 @@ def driver_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def driver_status_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish taxi_driver_dq_status: checked rows plus one flag per rule."""
     ws = Workspace.for_inputs(spark, data_dir)
-    return tables.materialize(driver_status(spark, data_dir), ws.table("taxi_driver_dq_status"))
+    out = tables.materialize(driver_status(spark, data_dir), ws.table("taxi_driver_dq_status"))
+    ws.expose("taxi_driver_dq_status")
+    return out
 
 
 def driver_quarantine_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -279,6 +287,7 @@ def driver_quarantine_split(spark: SparkSession, data_dir: str) -> DataFrame:
     out, _, _ = tables.publish_split(flagged, checks.QUARANTINE_FLAG, ws.new_path("drivers_split"),
                                      ws.table("valid_drivers"), ws.table("quarantined_drivers"),
                                      view_name="quarantine_drivers")
+    ws.expose("valid_drivers", "quarantined_drivers")
     return out
 
 
@@ -293,6 +302,7 @@ def driver_subset_split(spark: SparkSession, data_dir: str) -> DataFrame:
     _, _, quarantined = tables.publish_split(driver_status(spark, data_dir), _subset_route(),
                                              ws.new_path("drivers_subset"), ws.table("valid_subset"),
                                              ws.table("quarantine_subset"))
+    ws.expose("valid_subset", "quarantine_subset")
     return quarantined
 
 
@@ -404,7 +414,9 @@ def state_lookup_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lookup after one load: each call uses a fresh workspace, so the
     result never depends on earlier loads in the same session."""
     ws = Workspace.fresh(spark, data_dir)
-    return spark.table(load_lookup(ws, data_dir))
+    name = load_lookup(ws, data_dir)
+    ws.expose("states")
+    return spark.table(name)
 
 
 # ---------------------------------------------------------------- schema

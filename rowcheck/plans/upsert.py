@@ -77,4 +77,5 @@ def trip_upsert_merge(spark: SparkSession, data_dir: str, batches: int = 3) -> D
             cond = cond & (c <= typed_literal(hi, kind))
         table.merge(src.filter(cond))
         lo = hi
+    ws.expose("current_trips")
     return table.rows()

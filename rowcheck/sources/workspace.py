@@ -58,6 +58,12 @@ class Workspace:
         """Qualified name of a table in this workspace."""
         return f"`{self.namespace}`.`{name}`"
 
+    def expose(self, *names: str) -> None:
+        """Make published tables readable by their plain names in this session
+        (as session views), as if the namespace were the current one."""
+        for name in names:
+            self.spark.table(self.table(name)).createOrReplaceTempView(name)
+
     def exists(self, name: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.namespace}.{name}")
 
