@@ -220,12 +220,19 @@ def driver_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roster_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per roster driver: 'valid' if any of its rows passes every rule, else
-    'quarantined'. NULL names are left out."""
-    flagged = checks.with_quarantine(checked_drivers(spark, data_dir), taxi.driver_rules())
-    return (flagged.filter(F.col("driver").isNotNull()).groupBy("driver")
-                   .agg(F.bool_or(~F.col(checks.QUARANTINE_FLAG)).alias("_any_valid"))
-                   .select(F.col("driver").alias("_rdriver"),
-                           F.when(F.col("_any_valid"), "valid").otherwise("quarantined").alias("_status")))
+    'quarantined'. NULL names are left out. A name on several rows fails the
+    uniqueness rule on all of them, so one aggregation per name decides:
+    valid when the name has exactly one row and that row passes the other
+    rules. No per-row count is joined back."""
+    roster, lookup = drivers(spark, data_dir), states(spark, data_dir)
+    matched = with_match(with_match(roster, "state", lookup, "state", "valid_us_state"),
+                         "state", lookup, "stateabv", "valid_us_state_abv")
+    others = RuleSet([r for r in taxi.driver_rules() if r.name != "driver_uniqueness"])
+    per_name = (matched.filter(F.col("driver").isNotNull()).groupBy("driver")
+                       .agg(F.count(F.lit(1)).alias("_rows"), F.bool_or(others.all_passed()).alias("_ok")))
+    valid = (F.col("_rows") == 1) & F.col("_ok")
+    return per_name.select(F.col("driver").alias("_rdriver"),
+                           F.when(valid, "valid").otherwise("quarantined").alias("_status"))
 
 
 def trips_by_driver_status(spark: SparkSession, data_dir: str) -> DataFrame:
