@@ -81,10 +81,14 @@ def heavy_hitters(df: DataFrame, key: str, share: float, out: str = "rows") -> D
     return counts.filter(F.col(out) >= F.lit(share) * total)
 
 
+# White space: ASCII controls plus every Unicode space separator.
+WHITE_SPACE = r"[\t\n\x0B\f\r\p{Z}]"
+
+
 def normalized_name(c: str) -> F.Column:
     """Trim white space, collapse inner runs to one space, lower-case."""
-    trimmed = F.regexp_replace(F.col(c), r"^\s+|\s+$", "")
-    return F.lower(F.regexp_replace(trimmed, r"\s+", " "))
+    trimmed = F.regexp_replace(F.col(c), rf"^{WHITE_SPACE}+|{WHITE_SPACE}+$", "")
+    return F.lower(F.regexp_replace(trimmed, rf"{WHITE_SPACE}+", " "))
 
 
 def name_variants(sources: dict[str, DataFrame], c: str) -> DataFrame:
