@@ -21,6 +21,24 @@ RECOMMENDED_CONF = {
 }
 
 
+# Starting points for a large cluster reading tens of terabytes. The initial
+# shuffle partition count is high on purpose: adaptive execution coalesces
+# partitions down to the advisory size at runtime, but never splits an
+# over-full shuffle partition except in joins. Scans are split at 256 MB so a
+# task's input fits comfortably in executor memory.
+LARGE_CLUSTER_CONF = {
+    **RECOMMENDED_CONF,
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256MB",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.files.maxPartitionBytes": "256MB",
+    "spark.sql.autoBroadcastJoinThreshold": "64MB",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def apply_recommended(spark: SparkSession) -> SparkSession:
     """Set the recommended runtime settings on an existing session."""
     for k, v in RECOMMENDED_CONF.items():
@@ -28,11 +46,12 @@ def apply_recommended(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def builder(master: str | None = None, app_name: str = "rowcheck") -> SparkSession.Builder:
-    """A session builder with the recommended settings."""
+def builder(master: str | None = None, app_name: str = "rowcheck", large_cluster: bool = False) -> SparkSession.Builder:
+    """A session builder with the recommended settings (or the large-cluster
+    profile)."""
     b = SparkSession.builder.appName(app_name)
     if master:
         b = b.master(master)
-    for k, v in RECOMMENDED_CONF.items():
+    for k, v in (LARGE_CLUSTER_CONF if large_cluster else RECOMMENDED_CONF).items():
         b = b.config(k, v)
     return b
