@@ -129,3 +129,9 @@ def test_sql_functions_match_column_generators(spark, root):
         "pickup_zip", "dropoff_zip", "driver")
     via_cols = defects.dirty_trips(src, "trip_id", 42)
     assert via_sql.exceptAll(via_cols).count() == 0 and via_cols.exceptAll(via_sql).count() == 0
+
+
+def test_zero_copies_gives_no_rows(spark, root):
+    lookup = read_input(spark, f"{root}/sf0.001", taxi.STATES)
+    assert defects.duplicate_rows(spark, defects.DUPLICATE_DRIVER, lookup, copies=0).count() == 0
+    assert defects.duplicate_rows(spark, defects.DUPLICATE_DRIVER, lookup, copies=3).count() == 3
