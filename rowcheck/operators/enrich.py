@@ -40,6 +40,10 @@ HOT_KEY_ROWS = 1_000_000
 MAX_HOT_KEYS = 10_000
 # Number of tasks a hot key's rows are spread over.
 HOT_KEY_SALTS = 32
+# Seed of the salt draw. rand(seed) draws per partition in row order, so a
+# retried task reproduces its salts whenever its input arrives in a stable
+# order, as it does from file scans and broadcast joins.
+SALT_SEED = 17
 
 
 def with_key_count(df: DataFrame, keys: list[str], out: str, hot_rows: int = HOT_KEY_ROWS,
@@ -52,8 +56,10 @@ def with_key_count(df: DataFrame, keys: list[str], out: str, hot_rows: int = HOT
     task, so keys with at least ``hot_rows`` rows (the ``max_hot_keys``
     largest, a bounded set that is broadcast) get their count row replicated
     once per salt, and their rows, like rows with a NULL key, are spread over
-    ``salts`` join tasks by a random salt. Any salt finds the count, so the
-    result is exact whatever salt a retried task draws."""
+    ``salts`` join tasks by a seeded random salt. Every salt of a hot key
+    carries its count, so any salt finds it. Pass rows in a stable order
+    (straight from a scan or broadcast joins, as the jobs here do) so that a
+    recomputed task draws the same salts."""
     n = len(keys)
     counts = df.groupBy(*[F.col(k).alias(f"_ckey{i}") for i, k in enumerate(keys)]).agg(
         F.count(F.lit(1)).alias("_cnt"))
@@ -73,7 +79,8 @@ def with_key_count(df: DataFrame, keys: list[str], out: str, hot_rows: int = HOT
         any_null = any_null | F.col(k).isNull()
     spread = F.col("_is_hot").isNotNull() | any_null
     rows = (df.join(hot, hot_match(keys), "left")
-              .withColumn("_salt", F.when(spread, F.floor(F.rand() * salts).cast("int")).otherwise(F.lit(0)))
+              .withColumn("_salt", F.when(spread, F.floor(F.rand(SALT_SEED) * salts).cast("int"))
+                                    .otherwise(F.lit(0)))
               .select(*df.columns, "_salt"))
     salt_list = F.when(F.col("_is_hot").isNotNull(), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
     side = (counts.join(hot, hot_match([f"_ckey{i}" for i in range(n)]), "left")
