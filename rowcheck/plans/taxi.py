@@ -78,11 +78,15 @@ def driver_rules() -> RuleSet:
 SUBSET_RULES = ["age_validity", "state_validity"]
 
 
-def enrich_drivers(drivers: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Every roster row plus valid_us_state (the state if it is a lookup name),
-    valid_us_state_abv (the state if it is a lookup code) and
-    num_driver_entries (rows sharing the name; NULL for a NULL name). Row
-    count is unchanged: lookup keys are deduplicated before joining."""
+def match_states(drivers: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Roster rows plus valid_us_state (the state if it is a lookup name) and
+    valid_us_state_abv (the state if it is a lookup code). Lookup keys are
+    deduplicated before joining, so the row count is unchanged."""
     out = with_match(drivers, "state", lookup, "state", "valid_us_state")
-    out = with_match(out, "state", lookup, "stateabv", "valid_us_state_abv")
-    return with_key_count(out, ["driver"], "num_driver_entries")
+    return with_match(out, "state", lookup, "stateabv", "valid_us_state_abv")
+
+
+def enrich_drivers(drivers: DataFrame, lookup: DataFrame) -> DataFrame:
+    """``match_states`` plus num_driver_entries (rows sharing the name; NULL
+    for a NULL name)."""
+    return with_key_count(match_states(drivers, lookup), ["driver"], "num_driver_entries")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowcheck.operators import checks, dedup, diagnose, profile
-from rowcheck.operators.enrich import key_counts, with_match
+from rowcheck.operators.enrich import key_counts
 from rowcheck.operators.defects import DUPLICATE_DRIVER
 from rowcheck.plans import taxi
 from rowcheck.rules import RuleSet
@@ -224,9 +224,7 @@ def roster_status(spark: SparkSession, data_dir: str) -> DataFrame:
     uniqueness rule on all of them, so one aggregation per name decides:
     valid when the name has exactly one row and that row passes the other
     rules. No per-row count is joined back."""
-    roster, lookup = drivers(spark, data_dir), states(spark, data_dir)
-    matched = with_match(with_match(roster, "state", lookup, "state", "valid_us_state"),
-                         "state", lookup, "stateabv", "valid_us_state_abv")
+    matched = taxi.match_states(drivers(spark, data_dir), states(spark, data_dir))
     others = RuleSet([r for r in taxi.driver_rules() if r.name != "driver_uniqueness"])
     per_name = (matched.filter(F.col("driver").isNotNull()).groupBy("driver")
                        .agg(F.count(F.lit(1)).alias("_rows"), F.bool_or(others.all_passed()).alias("_ok")))
@@ -264,9 +262,8 @@ def driver_rule_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of the eight driver rules. Uniqueness is scored from per-name
     counts; the other rules need only the lookup matches, so the roster is
     never joined to its own counts."""
-    roster, lookup = drivers(spark, data_dir), states(spark, data_dir)
-    matched = with_match(with_match(roster, "state", lookup, "state", "valid_us_state"),
-                         "state", lookup, "stateabv", "valid_us_state_abv")
+    roster = drivers(spark, data_dir)
+    matched = taxi.match_states(roster, states(spark, data_dir))
     rules = taxi.driver_rules()
     others = RuleSet([r for r in rules if r.name != "driver_uniqueness"])
     return checks.score(matched, others, taxi.DRIVERS_DATASET).unionByName(
