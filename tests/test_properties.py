@@ -18,7 +18,9 @@ def data(request, root):
 
 
 def rows(df):
-    return Counter(tuple(r) for r in df.collect())
+    def norm(v):
+        return "NaN" if isinstance(v, float) and v != v else v
+    return Counter(tuple(norm(v) for v in r) for r in df.collect())
 
 
 def test_scores_add_up_and_match_flags(spark, data):

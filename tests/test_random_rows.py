@@ -2,6 +2,7 @@
 including NULLs, NaN and repeated rows)."""
 
 import datetime as dt
+import math
 from collections import Counter
 
 from hypothesis import HealthCheck, given, settings
@@ -27,6 +28,13 @@ trip = st.tuples(
 )
 
 
+def bag(df):
+    """Rows as a multiset; NaN is replaced by a marker, since NaN != NaN."""
+    def norm(v):
+        return "NaN" if isinstance(v, float) and math.isnan(v) else v
+    return Counter(tuple(norm(v) for v in r) for r in df.collect())
+
+
 @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(trip, min_size=0, max_size=30).flatmap(lambda rows: st.just(rows + rows[:3])))
 def test_scores_flags_and_split_agree(spark, rows):
@@ -40,7 +48,6 @@ def test_scores_flags_and_split_agree(spark, rows):
         s = scores[r.name]
         assert s.passing_records + s.failing_records == len(rows)
         assert sum(1 for row in status if row[f"{r.name}{checks.FLAG_SUFFIX}"]) == s.passing_records
-    assert Counter(map(tuple, valid.collect())) + Counter(map(tuple, quarantined.collect())) == \
-        Counter(map(tuple, flagged.collect()))
+    assert bag(valid) + bag(quarantined) == bag(flagged)
     all_pass = sum(1 for row in status if all(row[f"{r.name}{checks.FLAG_SUFFIX}"] for r in rules))
     assert valid.count() == all_pass
