@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowcheck.llm import fingerprints, quality_classifier, quality_rules, secret_scan, toxicity
+from rowcheck.llm import fingerprints, jaccard_join, mixing, quality_classifier, quality_rules, secret_scan, toxicity
+
+TRUSTED_TEXTS = 20_000
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -50,11 +52,17 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", (fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
 
+def _trusted(docs: DataFrame, labels: DataFrame, most: int = TRUSTED_TEXTS) -> DataFrame:
+    """At most ``most`` documents that labels call good, chosen by a hash of the id."""
+    good = labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
+    chosen = good.orderBy(F.xxhash64(F.lit(17), "doc_id"), "doc_id").limit(most)
+    return docs.join(F.broadcast(chosen), "doc_id", "left_semi")
+
+
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's rule counts and verdict; trusted text is what labels call good."""
+    """Every document's rule counts and verdict; trusted text is a bounded sample of what labels call good."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    good = table(spark, folder, "labels").where("quality = 1").select("doc_id").distinct()
-    ratios = quality_rules.log_ratios(docs, docs.join(good, "doc_id", "left_semi"))
+    ratios = quality_rules.log_ratios(docs, _trusted(docs, table(spark, folder, "labels")))
     return quality_rules.with_rules(docs, ratios).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "target_score"
     )
@@ -78,3 +86,13 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
         fingerprints.likeness(F.col("own"), F.col("changed")).alias("near_edited"),
         fingerprints.likeness(F.col("own"), F.col("next.own")).alias("near_next"),
     )
+
+
+def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents grouped by links of at least 85 % shared 4-word shingles."""
+    return jaccard_join.alike(table(spark, folder, "documents"), n=4, percent=85).withColumnRenamed("id", "doc_id")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in a mix that weighs sources by the square root of their size."""
+    return mixing.mix_plan(table(spark, folder, "documents"))
