@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowcheck.llm import fingerprints, jaccard_join, mixing, quality_classifier, quality_rules, secret_scan, toxicity
+from rowcheck.llm import fingerprints, jaccard_join, mixing, packing, quality_classifier, quality_rules, secret_scan, tokens, toxicity
 
 TRUSTED_TEXTS = 20_000
 
@@ -96,3 +96,9 @@ def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in a mix that weighs sources by the square root of their size."""
     return mixing.mix_plan(table(spark, folder, "documents"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's pieces in sequences of at most 1024 tokens."""
+    pieces = packing.pack(table(spark, folder, "documents"), tokens.default_path())
+    return pieces.select(F.col("id").alias("doc_id"), "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
