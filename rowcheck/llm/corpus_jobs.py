@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowcheck.llm import fingerprints, jaccard_join, mixing, packing, quality_classifier, quality_rules, secret_scan, tokens, toxicity
+from rowcheck.llm import fingerprints, jaccard_join, mixing, packing, quality_classifier, quality_rules, secret_scan, suffix_tree, tokens, toxicity
 
 TRUSTED_TEXTS = 20_000
 
@@ -102,3 +102,11 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's pieces in sequences of at most 1024 tokens."""
     pieces = packing.pack(table(spark, folder, "documents"), tokens.default_path())
     return pieces.select(F.col("id").alias("doc_id"), "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """log10 probability of every document, learnt from nine tenths of them."""
+    held_out = F.coalesce(fold(10) == 0, F.lit(False))
+    docs = table(spark, folder, "documents").select("doc_id", "text", (~held_out).alias("training"))
+    scores = suffix_tree.scored(docs).withColumnRenamed("id", "doc_id")
+    return scores.select("doc_id", (fold(10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

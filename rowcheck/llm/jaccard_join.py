@@ -120,10 +120,13 @@ def alike(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "doc_id", t
     nodes = sets.join(firsts.select(F.col("first").alias("id")), "id", "left_semi")
     tokens = nodes.select("id", "size", F.posexplode("prefix").alias("place", "token"))
 
-    groups = tokens.groupBy("token").agg(F.count("*").alias("n"), F.min_by("id", "place").alias("hub"), F.bit_xor(F.xxhash64("id")).alias("members"))
+    repeated = tokens.groupBy("token").agg(F.count("*").alias("n")).where("n > 1").select("token")
+    shared = tokens.join(repeated, "token").checkpoint()
+    groups = shared.groupBy("token").agg(F.count("*").alias("n"), F.min_by("id", "place").alias("hub"), F.bit_xor(F.xxhash64("id")).alias("members"))
     # shingles with the same members find the same pairs: the first in order, which the filters rely on, stands for all
-    groups = groups.where("n > 1").groupBy("n", "members").agg(F.min("token").alias("token"), F.min_by("hub", "token").alias("hub"))
-    found = tokens.join(groups.select("token", "hub"), "token").checkpoint()
+    groups = groups.groupBy("n", "members").agg(F.min("token").alias("token"), F.min_by("hub", "token").alias("hub"))
+    found = shared.join(groups.select("token", "hub"), "token").checkpoint()
+    docs = docs.join(found.select("id").distinct(), "id", "left_semi").checkpoint()  # only these are compared
 
     near = found.where("id <> hub").select(F.greatest("id", "hub").alias("a"), F.least("id", "hub").alias("b")).distinct()
     links = _linked(near, docs, n, percent).unionByName(copies).checkpoint()
