@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowcheck.llm import fingerprints, jaccard_join, mixing, packing, quality_classifier, quality_rules, secret_scan, suffix_tree, tokens, toxicity
+from rowcheck.llm import (
+    fingerprints,
+    jaccard_join,
+    mixing,
+    packing,
+    quality_classifier,
+    quality_rules,
+    secret_scan,
+    suffix_dedup,
+    suffix_tree,
+    tokens,
+    toxicity,
+)
 
 TRUSTED_TEXTS = 20_000
 
@@ -110,3 +122,9 @@ def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents").select("doc_id", "text", (~held_out).alias("training"))
     scores = suffix_tree.scored(docs).withColumnRenamed("id", "doc_id")
     return scores.select("doc_id", (fold(10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document less the passages of 100 bytes or more that occur earlier in the corpus."""
+    cut = suffix_dedup.without_repeats(table(spark, folder, "documents"))
+    return cut.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
