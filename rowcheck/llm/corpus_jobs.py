@@ -64,7 +64,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", (fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
 
-def _trusted(docs: DataFrame, labels: DataFrame, most: int = TRUSTED_TEXTS) -> DataFrame:
+def trusted_texts(docs: DataFrame, labels: DataFrame, most: int = TRUSTED_TEXTS) -> DataFrame:
     """At most ``most`` documents that labels call good, chosen by a hash of the id."""
     good = labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
     chosen = good.orderBy(F.xxhash64(F.lit(17), "doc_id"), "doc_id").limit(most)
@@ -74,7 +74,7 @@ def _trusted(docs: DataFrame, labels: DataFrame, most: int = TRUSTED_TEXTS) -> D
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's rule counts and verdict; trusted text is a bounded sample of what labels call good."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    ratios = quality_rules.log_ratios(docs, _trusted(docs, table(spark, folder, "labels")))
+    ratios = quality_rules.log_ratios(docs, trusted_texts(docs, table(spark, folder, "labels")))
     return quality_rules.with_rules(docs, ratios).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "target_score"
     )

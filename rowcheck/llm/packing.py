@@ -101,15 +101,19 @@ def fill_sequences(texts: list[np.ndarray], length: int, neighbours: int = NEIGH
         sequences.append(sequence)
 
 
-def pack(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "text", length: int = LENGTH, end: int = 0, shard_documents: int = SHARD_DOCUMENTS) -> DataFrame:
+def pack(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "text", length: int = LENGTH, end: int = 0, shard: str | None = None) -> DataFrame:
     """One row per piece of a document.
 
     id; start (tokens before it in its document); length; doc_tokens; the
     piece's sequence_id and offset there; its tokens as little-endian unsigned
     32-bit numbers. ``vocabulary`` is a rank file that every executor can read.
+    ``shard`` names a column of whole numbers below 2^31 that says which
+    documents are packed together, about SHARD_DOCUMENTS each; without it a
+    hash of the id does.
     """
-    rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
-    shards = max(1, ceil(rows.count() / shard_documents))
+    parts = max(1, ceil(docs.count() / SHARD_DOCUMENTS)) if shard is None else 0
+    dealt = F.pmod(F.xxhash64(F.col(key), F.length(text)), F.lit(parts)) if shard is None else F.col(shard)
+    rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text"), dealt.cast("long").alias("shard"))
 
     def tokenise(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoding = tokenizer(vocabulary)
@@ -117,9 +121,8 @@ def pack(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "tex
             yield pa.array([np.append(encoding.encode_to_numpy(t.as_py() or ""), end).astype("<u4").tobytes() for t in column], pa.binary())
 
     tokens = F.arrow_udf(tokenise, "binary")
-    dealt = rows.select("id", F.pmod(F.xxhash64("id", F.length("text")), F.lit(shards)).alias("shard"), tokens("text").alias("tokens"))
 
-    def shard(key: tuple, table: pa.Table) -> pa.Table:
+    def fill(key: tuple, table: pa.Table) -> pa.Table:
         table = table.sort_by([("id", "ascending"), ("tokens", "ascending")])
         ids, texts = table["id"].to_pylist(), [np.frombuffer(t.as_py(), "<u4") for t in table["tokens"]]
         whole = [len(t) // length * length for t in texts]
@@ -140,4 +143,4 @@ def pack(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "tex
         names = [c.split()[0] for c in PIECES.split(", ")]
         return pa.table([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)
 
-    return dealt.groupBy("shard").applyInArrow(shard, PIECES)
+    return rows.select("id", "shard", tokens("text").alias("tokens")).groupBy("shard").applyInArrow(fill, PIECES)

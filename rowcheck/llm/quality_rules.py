@@ -84,3 +84,12 @@ def with_rules(df: DataFrame, ratios: list[float], text: str = "text", threshold
     step = step.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0).cast("long"))).drop("_again")
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return step.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & (F.col("target_score") >= threshold))
+
+
+def passing(df: DataFrame, ratios: list[float], text: str = "text") -> DataFrame:
+    """The rows whose text the rules keep, with their own columns."""
+    judged = with_rules(df, ratios, text)
+    # A filter on the verdict would be moved below the steps that lead to it, with a copy of each step for every use.
+    # So the verdict says how often a row is repeated: once or not at all. rand() is never negative.
+    times = F.when(F.col("kept") & (F.rand(0) >= 0), F.array(F.lit(1)))
+    return judged.select(*df.columns, F.explode(times).alias("_times")).drop("_times")
