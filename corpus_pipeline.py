@@ -49,10 +49,10 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     sequences follow the mix's order.
     """
     if not docs.inputFiles():
-        return packing.pack(docs, tokens.default_path())
+        return packing.pack(docs, tokens.default_path()).withColumnRenamed("id", "doc_id")
     file = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).try_cast("long")
     stretch = F.shiftleft(F.coalesce(file, F.lit(0)), 12) + F.floor(F.col("_metadata.row_index") / packing.SHARD_DOCUMENTS)
-    return packing.pack(docs.withColumn("_stretch", stretch), tokens.default_path(), shard="_stretch")
+    return packing.pack(docs.withColumn("_stretch", stretch), tokens.default_path(), shard="_stretch").withColumnRenamed("id", "doc_id")
 
 
 STAGES = [
