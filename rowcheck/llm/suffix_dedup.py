@@ -147,9 +147,13 @@ def repeated_parts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     cut = docs.join(wanted, "id").mapInArrow(pieces, "id long, start long, anchor long, place long, piece binary").checkpoint()
     inside = cut.where("piece is null").select("id", "start", (F.col("start") + F.col("place")).alias("stop"))
     cut = cut.where("piece is not null").withColumn("same", F.xxhash64("anchor", "place", "piece"))
-    firsts = cut.groupBy("same").agg(F.min(F.struct("id", "start")).alias("first"))
-    placed = cut.join(firsts, "same").withColumn("is_first", (F.col("id") == F.col("first.id")) & (F.col("start") == F.col("first.start")))
-    copies = placed.where("not is_first").select("id", "start", (F.col("start") + F.length("piece")).alias("stop"))
+    # without the texts, which only pieces that must be compared with others need
+    places = cut.select("same", "anchor", "id", "start", F.length("piece").alias("size"))
+    firsts = places.groupBy("same", "anchor").agg(F.min(F.struct("id", "start")).alias("first"))
+    placed = places.join(firsts.select("same", "first"), "same")
+    copies = placed.where("id <> first.id or start <> first.start").select("id", "start", (F.col("start") + F.col("size")).alias("stop"))
+    varied = firsts.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    compared = firsts.join(varied, "anchor").select("first.id", "first.start")
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by([("id", "ascending"), ("start", "ascending")])
@@ -162,7 +166,7 @@ def repeated_parts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         columns = list(zip(*out, strict=True)) or [()] * 3
         return pa.table([pa.array(c, pa.int64()) for c in columns], names=["id", "start", "stop"])
 
-    distinct = placed.where("is_first").select("id", "start", "anchor", "place", "piece")
+    distinct = cut.select("id", "start", "anchor", "place", "piece").join(compared, ["id", "start"], "left_semi")
     partly = distinct.groupBy("anchor").applyInArrow(compare, "id long, start long, stop long")
     return inside.unionByName(copies).unionByName(partly)
 
