@@ -37,8 +37,8 @@ def telling_features(rows: list[np.ndarray], toxic: np.ndarray, least: int = 4,
     return np.flatnonzero((a >= least) & (a / n - b / m >= deviations * np.sqrt(both * (1 - np.minimum(both, 1)) * (1 / n + 1 / m))))
 
 
-def fit(rows: list[np.ndarray], toxic: np.ndarray, prior: float, epochs: int = 60, batches: int = 8, rate: float = 0.05, decay: float = 1e-4, seed: int = 7) -> ToxicityModel:
-    """Minimise the non-negative risk with a logistic loss by Adam over mini-batches.
+def fit(rows: list[np.ndarray], toxic: np.ndarray, prior: float, epochs: int = 400, batches: int = 1, rate: float = 0.05, decay: float = 1e-4, seed: int = 7) -> ToxicityModel:
+    """Minimise the non-negative risk with a logistic loss by Adam. Large batches keep the estimate from falling below zero by chance.
 
     ``toxic`` is 1 for confirmed texts and 0 for unlabelled ones. Without
     either kind nothing can be learnt, and every text scores near 0.
