@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from rowcheck.llm.text_arrays import blocks, mix
 
 LENGTH = 100
+PIECES_TOGETHER = 20_000
 _ANCHOR = 24
 _PLACE = np.uint64((1 << 28) - 1)
 
@@ -67,9 +68,10 @@ def anchored_ranges(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple
 
 
 def repeated_suffixes(texts: list[bytes], places: np.ndarray, order: np.ndarray, length: int) -> np.ndarray:
-    """Radix sort of the suffixes of distinct pieces that share an anchor.
+    """Radix sort of the suffixes of distinct pieces.
 
-    ``places`` says where the anchor is in each piece, ``order`` ranks pieces by
+    ``places`` says where the anchor is in each piece, plus a multiple of twice
+    the length that differs between anchors; ``order`` ranks pieces by
     where they first occur. Returns (piece, start) of all strings that an
     earlier piece has too.
     """
@@ -160,14 +162,20 @@ def repeated_parts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         ids, starts = table["id"].to_numpy(), table["start"].to_numpy()
         out: list[tuple[int, int, int]] = []
         if len(ids) > 1:
-            piece, at = repeated_suffixes(table["piece"].to_pylist(), table["place"].to_numpy(), np.arange(len(ids)), length)
-            for p in np.unique(piece).tolist():
-                out += [(int(ids[p]), int(starts[p]) + a, int(starts[p]) + b) for a, b in _runs(np.sort(at[piece == p]), length)]
+            _, anchor = np.unique(table["anchor"].to_numpy(), return_inverse=True)
+            piece, at = repeated_suffixes(table["piece"].to_pylist(), anchor * 2 * length + table["place"].to_numpy(), np.arange(len(ids)), length)
+            by = np.lexsort((at, piece))
+            piece, at = piece[by], at[by]
+            cuts = np.flatnonzero(np.diff(piece, prepend=-1, append=-1))
+            for i, j in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
+                own = int(starts[piece[i]])
+                out += [(int(ids[piece[i]]), own + a, own + b) for a, b in _runs(at[i:j], length)]
         columns = list(zip(*out, strict=True)) or [()] * 3
         return pa.table([pa.array(c, pa.int64()) for c in columns], names=["id", "start", "stop"])
 
     distinct = cut.select("id", "start", "anchor", "place", "piece").join(compared, ["id", "start"], "left_semi")
-    partly = distinct.groupBy("anchor").applyInArrow(compare, "id long, start long, stop long")
+    tasks = F.pmod(F.xxhash64("anchor"), F.lit(1 + cut.count() // PIECES_TOGETHER))
+    partly = distinct.groupBy(tasks).applyInArrow(compare, "id long, start long, stop long")
     return inside.unionByName(copies).unionByName(partly)
 
 
