@@ -89,7 +89,8 @@ def digits(salt: str, length: int) -> str:
     """Exactly ``length`` decimal digits (at most 30)."""
     if not 1 <= length <= 30:
         raise ValueError("length must be 1..30")
-    chunks = [f"lpad(cast({draw(f'{salt}{i}')} as string), 10, '0')" for i in range((length + 9) // 10)]
+    # the low digits of a 32-bit draw are even; its first ones are not
+    chunks = [f"lpad(cast({draw(f'{salt}{i}')} % 1000000 as string), 6, '0')" for i in range((length + 5) // 6)]
     return f"substr(concat({', '.join(chunks)}), 1, {length})"
 
 

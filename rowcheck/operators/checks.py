@@ -151,9 +151,10 @@ def cofailures(df: DataFrame, rules: RuleSet) -> DataFrame:
 
 def sampled_pass_rates(df: DataFrame, rules: RuleSet, fraction: float, seed: int) -> DataFrame:
     """Estimate pass rates from a Bernoulli sample (each row kept with
-    probability ``fraction``): expectation, sampled_rows, pass_rate."""
+    probability ``fraction``): expectation, sampled_rows, pass_rate (NULL when the
+    sample is empty)."""
     agg = df.sample(withReplacement=False, fraction=fraction, seed=seed).agg(*pass_counts(rules))
     entries = F.array(*[F.struct(F.lit(r.name).alias("expectation"), F.col("_n").alias("sampled_rows"),
-                                 (F.col(f"_p{i}") / F.col("_n")).alias("pass_rate"))
+                                 F.try_divide(f"_p{i}", "_n").alias("pass_rate"))
                         for i, r in enumerate(rules)])
     return agg.select(F.inline(entries))

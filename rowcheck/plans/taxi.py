@@ -28,8 +28,8 @@ DRIVER_COLUMNS = ["driver", "age", "years_driving", "state", "phone_number"]
 TRIPS_DATASET = "terrible_trips_dq"
 DRIVERS_DATASET = "taxi_driver_dq"
 TRIPS_SQL_DATASET = "terrible_trips_dq_sql"
-TRIPS_COMMENT = "Terrible trips table with data quality expectations applied."
-DRIVERS_COMMENT = "Taxi driver table with data quality expectations applied."
+TRIPS_COMMENT = "All trips as received; each run logs how many pass the six trip rules."
+DRIVERS_COMMENT = "The driver roster with looked-up states; each run logs how many pass the eight driver rules."
 
 # Pipeline id under which this package records its own runs.
 TAXI_PIPELINE_ID = str(uuid.uuid5(uuid.NAMESPACE_URL, "rowcheck:taxi-quality"))

@@ -1,3 +1,3 @@
--- The most recently started run overall, ties to the greater id.
-SELECT origin.update_id AS id FROM dq_event_log WHERE event_type = 'create_update'
-ORDER BY timestamp DESC, origin.update_id DESC LIMIT 1
+-- How many runs each pipeline started.
+SELECT origin.pipeline_id AS pipeline_id, count(DISTINCT origin.update_id) AS runs
+FROM dq_event_log WHERE event_type = 'create_update' GROUP BY 1
