@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowcheck.functions import draws as d
@@ -137,9 +137,9 @@ def state_branch() -> str:
     return d.weighted_case("state_branch", [(5, "'null'"), (45, "'code'"), (45, "'name'"), (5, "'junk'")])
 
 
-def state_index(n: int) -> str:
-    """0-based index of the lookup row to use, uniform over n rows."""
-    return d.uniform_int("state_pick", 0, n - 1)
+def state_index(rows: str) -> str:
+    """0-based index of the lookup row to use, uniform over as many rows as the SQL value ``rows`` says."""
+    return f"pmod({d.draw('state_pick')}, {rows})"
 
 
 def state_junk() -> str:
@@ -147,37 +147,38 @@ def state_junk() -> str:
     return d.letters_between("state_junk", 3, 10)
 
 
-def indexed_lookup(lookup: DataFrame, name_col: str, code_col: str,
-                   max_rows: int = 100_000) -> tuple[DataFrame, int]:
-    """Distinct (name, code) rows numbered 0..n-1 in a stable order.
+LOOKUP_PARTS = 1000
 
-    The lookup is a dimension table; its size is checked against ``max_rows``
-    before it is numbered in one partition and later broadcast.
+
+def indexed_lookup(lookup: DataFrame, name_col: str, code_col: str) -> DataFrame:
+    """Distinct (name, code) rows numbered 0..n-1: _name, _code, _idx.
+
+    Rows are numbered within LOOKUP_PARTS parts, dealt by hash, and each part
+    starts where the one before it ends, so no task holds the whole lookup.
     """
     rows = lookup.select(F.col(name_col).alias("_name"), F.col(code_col).alias("_code")).distinct()
-    n = rows.limit(max_rows + 1).count()
-    if n > max_rows:
-        raise ValueError(f"lookup has more than {max_rows} distinct rows")
-    if n == 0:
-        raise ValueError("lookup is empty")
-    from pyspark.sql.window import Window
-    w = Window.orderBy(F.col("_name").asc_nulls_first(), F.col("_code").asc_nulls_first())
-    return rows.withColumn("_idx", F.row_number().over(w) - 1).coalesce(1), n
+    rows = rows.withColumn("_part", F.pmod(F.xxhash64("_name", "_code"), F.lit(LOOKUP_PARTS)))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)  # over LOOKUP_PARTS rows at most
+    starts = rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    place = F.row_number().over(Window.partitionBy("_part").orderBy("_name", "_code")) - 1
+    return (rows.withColumn("_place", place).join(starts, "_part")
+                .select("_name", "_code", (F.col("_start") + F.col("_place")).alias("_idx")))
 
 
 def with_state_and_phone(df: DataFrame, key: str, seed: int, lookup: DataFrame,
-                         name_col: str = "state", code_col: str = "stateabv",
-                         max_lookup_rows: int = 100_000) -> DataFrame:
+                         name_col: str = "state", code_col: str = "stateabv") -> DataFrame:
     """Add ``state`` and ``phone_number`` drawn from ``key``.
 
     A state is a code or a name of a lookup row chosen evenly by a keyed draw;
-    the chosen row is found by an equi-join on its index against the
-    size-checked, broadcast lookup.
+    the chosen row is found by an equi-join on its index. With an empty lookup
+    these states are NULL.
     """
-    idx_lookup, n = indexed_lookup(lookup, name_col, code_col, max_lookup_rows)
-    staged = d.apply(df, {"_branch": state_branch(), "_pick": state_index(n), "_junk": state_junk(),
-                          "phone_number": phone()}, key, seed)
-    joined = staged.join(F.broadcast(idx_lookup), staged["_pick"] == idx_lookup["_idx"], "left")
+    numbered = indexed_lookup(lookup, name_col, code_col)
+    counted = df.withColumn("_lookup_rows", lookup.select(F.count_distinct(F.struct(name_col, code_col))).scalar())
+    staged = d.apply(counted, {"_branch": state_branch(), "_pick": state_index("nullif(_lookup_rows, 0)"),
+                               "_junk": state_junk(), "phone_number": phone()}, key, seed).drop("_lookup_rows")
+    joined = staged.join(numbered, staged["_pick"] == numbered["_idx"], "left")
     state = (F.when(F.col("_branch") == "code", F.col("_code"))
               .when(F.col("_branch") == "name", F.col("_name"))
               .when(F.col("_branch") == "junk", F.col("_junk")))
@@ -185,11 +186,10 @@ def with_state_and_phone(df: DataFrame, key: str, seed: int, lookup: DataFrame,
 
 
 def register_sql_functions(spark: SparkSession, lookup: DataFrame | None = None,
-                           name_col: str = "state", code_col: str = "stateabv",
-                           max_lookup_rows: int = 10_000) -> list[str]:
+                           name_col: str = "state", code_col: str = "stateabv") -> list[str]:
     """Register the generators as temporary SQL functions of (row_key, seed):
-    inlined SQL, no Python. ``defect_state`` needs the lookup, whose distinct
-    rows are embedded as array literals after a size check. Returns the names."""
+    inlined SQL, no Python. ``defect_state`` reads the numbered lookup from the
+    session view ``defect_state_lookup``. Returns the names."""
     fns = {
         "defect_distance": ("INT", distance()),
         "defect_fare": ("DOUBLE", fare()),
@@ -205,19 +205,11 @@ def register_sql_functions(spark: SparkSession, lookup: DataFrame | None = None,
                   f"RETURNS {rtype} RETURN {d.render(body, 'row_key', 'seed')}")
     names = list(fns)
     if lookup is not None:
-        idx_lookup, n = indexed_lookup(lookup, name_col, code_col, max_lookup_rows)
-        rows = idx_lookup.orderBy("_idx").collect()
-
-        def arr(vals):
-            def q(v):
-                return "CAST(NULL AS STRING)" if v is None else "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
-            return "array(" + ", ".join(q(v) for v in vals) + ")"
-
-        names_arr, codes_arr = arr([r["_name"] for r in rows]), arr([r["_code"] for r in rows])
-        pick = f"cast({state_index(n)} + 1 as int)"
-        body = (f"CASE {state_branch()} WHEN 'code' THEN element_at({codes_arr}, {pick}) "
-                f"WHEN 'name' THEN element_at({names_arr}, {pick}) "
-                f"WHEN 'junk' THEN {state_junk()} END")
+        numbered = indexed_lookup(lookup, name_col, code_col)
+        numbered.createOrReplaceTempView("defect_state_lookup")
+        chosen = f"FROM defect_state_lookup WHERE _idx = {state_index(f'nullif({numbered.count()}, 0)')}"
+        body = (f"CASE {state_branch()} WHEN 'code' THEN (SELECT max(_code) {chosen}) "
+                f"WHEN 'name' THEN (SELECT max(_name) {chosen}) WHEN 'junk' THEN {state_junk()} END")
         spark.sql("CREATE OR REPLACE TEMPORARY FUNCTION defect_state(row_key STRING, seed INT) "
                   f"RETURNS STRING RETURN {d.render(body, 'row_key', 'seed')}")
         names.append("defect_state")

@@ -3,28 +3,18 @@ cross-table facts: lookup matches and per-key row counts."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lookups up to this many distinct keys are broadcast; larger ones are joined
-# by shuffle (sort-merge), so the broadcast never grows with the data.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it is proven to hold at most
-    ``max_rows`` rows; the check reads at most ``max_rows + 1`` rows."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
 
-
-def with_match(df: DataFrame, column: str, lookup: DataFrame, key: str, out: str,
-               max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def with_match(df: DataFrame, column: str, lookup: DataFrame, key: str, out: str) -> DataFrame:
     """Add ``out``: the value of ``column`` when it equals some ``lookup.key``
     exactly, else NULL. Lookup keys are deduplicated first, so a repeated
-    lookup row never adds output rows."""
+    lookup row never adds output rows. Spark picks the join by the lookup's
+    size in bytes."""
     keys = lookup.select(F.col(key).alias(out)).where(F.col(out).isNotNull()).distinct()
-    keys = bounded_broadcast(keys, max_broadcast_rows)
     return df.join(keys, df[column] == keys[out], "left").select(*[df[c] for c in df.columns], keys[out])
 
 
@@ -34,58 +24,37 @@ def key_counts(df: DataFrame, keys: list[str], out: str = "count") -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(out))
 
 
-# A key with at least this many rows is spread over several join tasks.
-HOT_KEY_ROWS = 1_000_000
-# At most this many hot keys are handled that way (the largest ones).
-MAX_HOT_KEYS = 10_000
+# A key with at least this share of all rows is spread over several join
+# tasks. There are at most 1 / HOT_KEY_SHARE such keys, whatever the input.
+HOT_KEY_SHARE = 1 / 10_000
 # Number of tasks a hot key's rows are spread over.
 HOT_KEY_SALTS = 32
-# Seed of the salt draw. rand(seed) draws per partition in row order, so a
-# retried task reproduces its salts whenever its input arrives in a stable
-# order, as it does from file scans and broadcast joins.
-SALT_SEED = 17
 
 
-def with_key_count(df: DataFrame, keys: list[str], out: str, hot_rows: int = HOT_KEY_ROWS,
-                   salts: int = HOT_KEY_SALTS, max_hot_keys: int = MAX_HOT_KEYS) -> DataFrame:
+def with_key_count(df: DataFrame, keys: list[str], out: str, hot_share: float = HOT_KEY_SHARE,
+                   salts: int = HOT_KEY_SALTS) -> DataFrame:
     """Add ``out``: the number of rows of ``df`` sharing this row's key, NULL
     when any key column is NULL (equality never matches NULL).
 
     Counts are partial aggregates, so a hot key costs one row per task before
     the shuffle. Joining them back would send every row of a hot key to one
-    task, so keys with at least ``hot_rows`` rows (the ``max_hot_keys``
-    largest, a bounded set that is broadcast) get their count row replicated
-    once per salt, and their rows, like rows with a NULL key, are spread over
-    ``salts`` join tasks by a seeded random salt. Every salt of a hot key
-    carries its count, so any salt finds it. Pass rows in a stable order
-    (straight from a scan or broadcast joins, as the jobs here do) so that a
-    recomputed task draws the same salts."""
-    n = len(keys)
-    counts = df.groupBy(*[F.col(k).alias(f"_ckey{i}") for i, k in enumerate(keys)]).agg(
-        F.count(F.lit(1)).alias("_cnt"))
-    hot = F.broadcast(counts.filter(F.col("_cnt") >= hot_rows).orderBy(F.col("_cnt").desc()).limit(max_hot_keys)
-                            .select(*[F.col(f"_ckey{i}").alias(f"_hot{i}") for i in range(n)],
-                                    F.lit(True).alias("_is_hot")))
-
-    def hot_match(cols: list[str]):
-        cond = None
-        for i, c in enumerate(cols):
-            e = F.col(c) == F.col(f"_hot{i}")
-            cond = e if cond is None else cond & e
-        return cond
-
-    any_null = F.lit(False)
-    for k in keys:
-        any_null = any_null | F.col(k).isNull()
-    spread = F.col("_is_hot").isNotNull() | any_null
-    rows = (df.join(hot, hot_match(keys), "left")
-              .withColumn("_salt", F.when(spread, F.floor(F.rand(SALT_SEED) * salts).cast("int"))
-                                    .otherwise(F.lit(0)))
-              .select(*df.columns, "_salt"))
-    salt_list = F.when(F.col("_is_hot").isNotNull(), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
-    side = (counts.join(hot, hot_match([f"_ckey{i}" for i in range(n)]), "left")
-                  .select(*[f"_ckey{i}" for i in range(n)], "_cnt", F.explode(salt_list).alias("_csalt")))
-    cond = F.col("_salt") == F.col("_csalt")
-    for i, k in enumerate(keys):
-        cond = cond & (F.col(k) == F.col(f"_ckey{i}"))
-    return rows.join(side, cond, "left").select(*df.columns, F.col("_cnt").alias(out))
+    task, so the count of a key with at least ``hot_share`` of all rows is
+    repeated once per salt, and its rows, like rows with a NULL key, are
+    spread over ``salts`` join tasks by a hash of all their columns. A
+    recomputed task gives each row the same salt; only identical rows stay
+    together."""
+    names = [f"_ckey{i}" for i in range(len(keys))]
+    counts = df.groupBy(*[F.col(k).alias(c) for k, c in zip(keys, names)]).agg(F.count(F.lit(1)).alias("_cnt"))
+    is_hot = F.col("_cnt") >= hot_share * df.agg(F.count(F.lit(1))).scalar()
+    side = counts.withColumn("_hot", is_hot)
+    hot = side.filter("_hot").select(*[F.col(c).alias(f"_hot{c}") for c in names], F.lit(True).alias("_is_hot"))
+    matches = reduce(lambda a, b: a & b, [F.col(k) == F.col(f"_hot{c}") for k, c in zip(keys, names)])
+    any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+    salt = F.when(F.col("_is_hot") | any_null, F.pmod(F.xxhash64(*df.columns), F.lit(salts)).cast("int"))
+    rows = (df.join(F.broadcast(hot), matches, "left")  # at most 1 / hot_share keys
+              .select(*df.columns, F.coalesce(salt, F.lit(0)).alias("_salt")))
+    salt_list = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    side = side.select(*names, "_cnt", F.explode(salt_list).alias("_csalt"))
+    same = reduce(lambda a, b: a & b, [F.col(k) == F.col(c) for k, c in zip(keys, names)])
+    return (rows.join(side, (F.col("_salt") == F.col("_csalt")) & same, "left")
+                .select(*df.columns, F.col("_cnt").alias(out)))

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, IntegerType, LongType, StringType
 
-from rowcheck.operators.enrich import bounded_broadcast
 
 
 def _is_floating(df: DataFrame, c: str) -> bool:
@@ -133,7 +132,7 @@ def unmatched_values(df: DataFrame, c: str, lookup: DataFrame, keys: list[str])
     for k in keys:
         part = lookup.select(F.col(k).alias("_v")).where(F.col("_v").isNotNull())
         known = part if known is None else known.unionByName(part)
-    known = bounded_broadcast(known.distinct())
+    known = known.distinct()
     return counts.join(known, counts[c] == known["_v"], "left_anti")
 
 

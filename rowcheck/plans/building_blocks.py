@@ -70,7 +70,14 @@ def _trip_rule(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _driver_rule(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return checks.score(checked_drivers(spark, data_dir), taxi.driver_rules().subset([name]), taxi.DRIVERS_DATASET)
+    """Uniqueness is scored from the counts of the names, and only the state
+    rule needs the lookup; all others read the roster alone."""
+    rows = drivers(spark, data_dir)
+    if name == "driver_uniqueness":
+        return checks.unique_key_score(rows, ["driver"], name, taxi.DRIVERS_DATASET)
+    if name == "state_validity":
+        rows = taxi.match_states(rows, states(spark, data_dir))
+    return checks.score(rows, taxi.driver_rules().subset([name]), taxi.DRIVERS_DATASET)
 
 
 def rule_distance_range(spark, data_dir):
@@ -164,8 +171,7 @@ def latest_run_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Progress events (each id once) of each pipeline's latest started run."""
     log = read_input(spark, data_dir, taxi.RUN_LOG)
     latest = runlog.latest_runs(log).select("pipeline_id", "update_id")
-    events = runlog.progress_events(log)
-    return events.join(latest, ["pipeline_id", "update_id"], "left_semi").select(*events.columns)
+    return runlog.progress_events(log, latest)
 
 
 def scalar_subquery_gate(spark: SparkSession, data_dir: str, name: str = defects.DUPLICATE_DRIVER,

@@ -7,9 +7,11 @@ Layout under the job folder:
   marks/run=N/  run N's progress mark and rule counts, written last
 
 Run N is committed once its mark exists. A run that stops before that is
-redone from the same mark, covering the same rows, and overwrites its own
-rows, so rows are appended and counted exactly once. Counts are committed in
-the same file as the mark, and readers take only committed runs.
+redone from the same mark and overwrites its own rows, so rows are appended
+and counted exactly once. Counts are committed in the same file as the mark,
+and readers take only committed runs. The run log is written from committed
+counts alone; a committed run that the log lacks, after a stop between the
+two, is logged by the next call.
 """
 
 from __future__ import annotations
@@ -31,7 +33,7 @@ class IncrementalCheck:
                  mark_col: str, folder: str, log_table: str | None = None, pipeline_id: str | None = None):
         self.spark, self.source, self.rules, self.dataset = spark, source, rules, dataset
         self.mark_col, self.folder = mark_col, folder.rstrip("/")
-        self.log_table, self.pipeline_id = log_table, pipeline_id
+        self.log_table, self.pipeline_id = log_table, pipeline_id or dataset
         self.mark_type = source.schema[mark_col].dataType.simpleString()
 
     def _marks(self) -> DataFrame | None:
@@ -53,53 +55,64 @@ class IncrementalCheck:
         c = F.col(self.mark_col)
         return self.source if mark is None else self.source.filter(c > self._lit(mark))
 
-    def _run(self, n: int, lo, hi, started_at: dt.datetime | None) -> None:
+    def _run(self, n: int, lo, hi) -> None:
         """Check rows with mark in (lo, hi] as run ``n`` and commit it."""
         c = F.col(self.mark_col)
         batch = self.pending(lo).filter(c <= self._lit(hi))
         watched, obs = checks.observed(batch, self.rules, f"incremental_{n}")
         watched.write.mode("overwrite").parquet(f"{self.folder}/rows/run={n}")
-        scores = checks.observed_scores(self.spark, obs, self.rules, self.dataset)
-        if self.log_table:
-            run_id = runlog.event_id(self.folder, str(n))
-            runlog.record_run(self.spark, self.log_table, scores, self.pipeline_id or self.dataset, run_id,
-                              started_at)
-        self._commit(n, hi, scores)
+        self._commit(n, hi, checks.observed_scores(self.spark, obs, self.rules, self.dataset))
 
     def _commit(self, n: int, mark, scores: DataFrame) -> None:
         counts = scores.select(F.collect_list(F.struct("expectation", "passing_records", "failing_records"))
                                .alias("counts"))
-        (counts.select(F.lit(n).alias("run"), self._lit(mark).alias("mark"), "counts")
+        (counts.select(self._lit(mark).alias("mark"), "counts")
                .write.mode("overwrite").parquet(f"{self.folder}/marks/run={n}"))
 
-    def run_once(self, span: dt.timedelta) -> bool:
-        """Check the rows with mark in (last mark, first pending mark + span].
-        Equal mark values always fall in the same run. Returns False when
-        nothing is pending."""
+    def log_committed(self) -> int:
+        """Log every committed run that the run log lacks; how many there were."""
+        marks = self._marks()
+        if self.log_table is None or marks is None:
+            return 0
+        runs = {runlog.event_id(self.folder, str(r.run)): r.run for r in marks.select("run").distinct().collect()}
+        events = runlog.read_run_log(self.spark.table(self.log_table), self.pipeline_id)
+        logged = {r.update_id for r in events.select("update_id").distinct().collect()}
+        missing = sorted((n, run_id) for run_id, n in runs.items() if run_id not in logged)
+        for n, run_id in missing:
+            scores = marks.filter(F.col("run") == n).select(F.lit(self.dataset).alias("dataset"), F.inline("counts"))
+            runlog.record_run(self.spark, self.log_table, scores, self.pipeline_id, run_id)
+        return len(missing)
+
+    def run_once(self, span: dt.timedelta | None = None, until: dt.datetime | None = None) -> bool:
+        """Check the pending rows up to ``span`` after the first of them (all
+        without a span), none with a mark after ``until``. The new mark is
+        never later than the newest row seen, so rows that arrive after it are
+        found by the next run. Equal mark values always fall in the same run.
+        Returns False when nothing is pending."""
+        self.log_committed()
         run, mark = self.committed()
-        first = self.pending(mark).agg(F.min(self.mark_col)).first()[0]
+        rows = self.pending(mark)
+        if until is not None:
+            rows = rows.filter(F.col(self.mark_col) <= self._lit(until))
+        first, newest = rows.agg(F.min(self.mark_col), F.max(self.mark_col)).first()
         if first is None:
             return False
-        self._run(run + 1, mark, first + span, None)
+        self._run(run + 1, mark, newest if span is None else min(first + span, newest))
+        self.log_committed()
         return True
 
-    def run_all(self, span: dt.timedelta) -> int:
-        """Process every pending row, ``span`` of marks per run. The pending
-        range is measured once; rows arriving meanwhile wait for the next call."""
-        run, mark = self.committed()
-        lo_hi = self.pending(mark).agg(F.min(self.mark_col), F.max(self.mark_col)).first()
-        first, last = lo_hi[0], lo_hi[1]
-        if first is None:
+    def run_all(self, span: dt.timedelta | None = None) -> int:
+        """Process every pending row, in one run or ``span`` of marks per run;
+        spans without rows take no run. The end of the pending range is
+        measured once; rows arriving meanwhile wait for the next call."""
+        last = self.pending(self.committed()[1]).agg(F.max(self.mark_col)).first()[0]
+        if last is None:
+            self.log_committed()
             return 0
-        started = runlog.next_start_time(self.spark.table(self.log_table)) if self.log_table else None
-        runs, hi = 0, first + span
-        while True:
-            hi = min(hi, last)
-            self._run(run + runs + 1, mark, hi, started + dt.timedelta(minutes=runs) if started else None)
+        runs = 0
+        while self.run_once(span, last):
             runs += 1
-            if hi >= last:
-                return runs
-            mark, hi = hi, hi + span
+        return runs
 
     def checked_rows(self) -> DataFrame:
         """Rows of committed runs, as checked (original columns)."""
@@ -121,16 +134,17 @@ class IncrementalCheck:
                                 "passing_records", "failing_records"))
 
 
-def incremental_trips_dq(spark: SparkSession, data_dir: str, span_days: int = 30) -> DataFrame:
-    """Check all trips in arrival order, ``span_days`` of arrivals per run,
-    resuming from the last committed mark; return the cumulative counts."""
+def incremental_trips_dq(spark: SparkSession, data_dir: str, span_days: int | None = None) -> DataFrame:
+    """Check the trips that arrived since the last committed run, also one of
+    an earlier application, in one run or ``span_days`` of arrivals per run;
+    return the cumulative counts."""
     from rowcheck.plans import taxi
     from rowcheck.plans.taxi_jobs import run_log_table, trips
     from rowcheck.sources.workspace import Workspace
 
     ws = Workspace.for_inputs(spark, data_dir)
     job = IncrementalCheck(spark, trips(spark, data_dir), taxi.trip_rules(), taxi.TRIPS_DATASET,
-                           "ingested_at", ws.path("incremental", "trips"), run_log_table(ws, data_dir),
+                           "ingested_at", ws.lasting_path("incremental", "trips"), run_log_table(ws, data_dir),
                            taxi.TAXI_PIPELINE_ID)
-    job.run_all(dt.timedelta(days=span_days))
+    job.run_all(dt.timedelta(days=span_days) if span_days else None)
     return job.cumulative_scores()

@@ -39,5 +39,5 @@ def dq_run_entry(spark: SparkSession, data_dir: str, pipeline_id: str = taxi.TAX
               "quarantine_subset")
     log_name = run_log_table(ws, data_dir)
     run_id = runlog.record_run(spark, log_name, trip_scores.unionByName(driver_scores), pipeline_id)
-    report = runlog.run_sums(spark.table(log_name)).filter(F.col("update_id") == F.lit(run_id))
+    report = runlog.run_sums(spark.table(log_name).filter(F.col("origin.update_id") == F.lit(run_id)))
     return report.select("dataset", "expectation", "passing_records", "failing_records")

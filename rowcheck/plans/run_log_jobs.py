@@ -79,5 +79,4 @@ def run_metrics_record(spark: SparkSession, data_dir: str,
                              taxi.trip_rules(), taxi.TRIPS_DATASET)
     name = run_log_table(ws, data_dir)
     runlog.record_run(spark, name, scores, pipeline_id)
-    report = runlog.quality_report(spark.table(name))
-    return report.filter(F.col("pipeline_id") == F.lit(pipeline_id))
+    return runlog.quality_report(spark.table(name).filter(F.col("origin.pipeline_id") == F.lit(pipeline_id)))

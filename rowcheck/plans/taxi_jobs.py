@@ -17,7 +17,6 @@ from rowcheck.operators.defects import DUPLICATE_DRIVER
 from rowcheck.plans import taxi
 from rowcheck.rules import RuleSet
 from rowcheck.sources import runlog, tables
-from rowcheck.sources.declared import declared_query
 from rowcheck.sources.inputs import read_input
 from rowcheck.sources.workspace import Workspace
 
@@ -79,21 +78,21 @@ def trips_dq_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores
 
 
-TRIPS_SQL_DECLARATION = """
-CREATE OR REFRESH MATERIALIZED VIEW terrible_trips_dq_sql (
-  CONSTRAINT distance_example EXPECT (trip_distance > 0)
-)
-AS SELECT * FROM taxi_trips
+DISTANCE_VIEW = """
+CREATE OR REPLACE TEMPORARY VIEW terrible_trips_dq_sql
+AS SELECT *, trip_distance > 0 AS distance_example FROM taxi_trips
 """
 
 
 def trips_dq_sql_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh the SQL-declared checked copy of trips (one constraint) and log
-    its counts. Returns the constraint's scores."""
+    """Refresh the checked copy of trips that a SQL view declares: every trip
+    and, as a column named after it, whether the constraint holds. Logs the
+    constraint's counts and returns them."""
     ws = Workspace.for_inputs(spark, data_dir)
     trips(spark, data_dir).createOrReplaceTempView(taxi.TRIPS)
-    decl, df = declared_query(spark, TRIPS_SQL_DECLARATION)
-    scores = publish_checked(ws, df, decl.name, "", decl.rules, decl.name)
+    spark.sql(DISTANCE_VIEW)
+    name, rules = "terrible_trips_dq_sql", RuleSet([("distance_example", "distance_example")])
+    scores = publish_checked(ws, spark.table(name), name, "", rules, name)
     log_scores(ws, data_dir, scores)
     return scores
 

@@ -43,13 +43,17 @@ def read_run_log(log: DataFrame, pipeline_id: str) -> DataFrame:
     return flat_events(log.filter(F.col("origin.pipeline_id") == F.lit(pipeline_id)))
 
 
-def progress_events(log: DataFrame) -> DataFrame:
-    """``flow_progress`` events, each event id once."""
-    return (log.filter(F.col("event_type") == PROGRESS)
-               .select("id", "timestamp", F.col("origin.pipeline_id").alias("pipeline_id"),
-                       F.col("origin.update_id").alias("update_id"),
-                       F.col("origin.flow_name").alias("flow_name"), "details")
-               .dropDuplicates(["id"]))
+def progress_events(log: DataFrame, runs: DataFrame | None = None) -> DataFrame:
+    """``flow_progress`` events, each event id once. With ``runs`` (update_id,
+    or pipeline_id and update_id) only events of these runs: they are picked
+    before copies are removed, so that the rest of the log is not shuffled.
+    Copies of an event share its run."""
+    events = log.filter(F.col("event_type") == PROGRESS).select(
+        "id", "timestamp", F.col("origin.pipeline_id").alias("pipeline_id"),
+        F.col("origin.update_id").alias("update_id"), F.col("origin.flow_name").alias("flow_name"), "details")
+    if runs is not None:
+        events = events.join(runs, runs.columns, "left_semi").select(*events.columns)
+    return events.dropDuplicates(["id"])
 
 
 def _payload(details: Column) -> Column:
@@ -58,11 +62,11 @@ def _payload(details: Column) -> Column:
     return F.try_variant_get(F.try_parse_json(details), EXPECTATIONS_PATH, EXPECTATIONS_TYPE)
 
 
-def expectation_results(log: DataFrame) -> DataFrame:
+def expectation_results(log: DataFrame, runs: DataFrame | None = None) -> DataFrame:
     """One row per logged expectation result of a progress event: id,
     timestamp, pipeline_id, update_id, dataset, expectation, passed_records,
     failed_records. NULL, malformed, missing or empty payloads give no rows."""
-    ev = progress_events(log)
+    ev = progress_events(log, runs)
     rows = ev.select("id", "timestamp", "pipeline_id", "update_id",
                      F.explode(_payload(F.col("details"))).alias("e"))
     return rows.select("id", "timestamp", "pipeline_id", "update_id",
@@ -83,11 +87,11 @@ def latest_runs(log: DataFrame) -> DataFrame:
     return best.select("pipeline_id", F.col("m.uid").alias("update_id"), F.col("m.ts").alias("started_at"))
 
 
-def run_sums(log: DataFrame) -> DataFrame:
+def run_sums(log: DataFrame, runs: DataFrame | None = None) -> DataFrame:
     """Summed counts per run, dataset and expectation over the run's progress
     events, each event once: pipeline_id, update_id, dataset, expectation,
     passing_records, failing_records. Runs without counts give no rows."""
-    return (expectation_results(log)
+    return (expectation_results(log, runs)
             .groupBy("pipeline_id", "update_id", "dataset", "expectation")
             .agg(F.sum("passed_records").alias("passing_records"),
                  F.sum("failed_records").alias("failing_records")))
@@ -100,8 +104,7 @@ def quality_report(log: DataFrame) -> DataFrame:
     has one row per pipeline; adaptive execution broadcasts it when its
     measured size is small."""
     latest = latest_runs(log).select("pipeline_id", "update_id")
-    ev = progress_events(log).join(latest, ["pipeline_id", "update_id"], "left_semi")
-    rows = ev.select("pipeline_id", F.explode(_payload(F.col("details"))).alias("e"))
+    rows = progress_events(log, latest).select("pipeline_id", F.explode(_payload(F.col("details"))).alias("e"))
     return (rows.groupBy("pipeline_id", F.col("e.dataset").alias("dataset"),
                          F.col("e.name").alias("expectation"))
                 .agg(F.sum("e.passed_records").alias("passing_records"),
@@ -144,7 +147,8 @@ def run_delta(log: DataFrame) -> DataFrame:
         F.struct(F.col("latest_update_id").alias("_uid"), F.lit(True).alias("_is_latest")),
         F.struct(F.col("previous_update_id").alias("_uid"), F.lit(False).alias("_is_latest"))))
     ).filter(F.col("_uid").isNotNull())
-    sums = run_sums(log).select(F.col("update_id").alias("_uid"), "dataset", "expectation",
+    compared = roles.select(F.col("_uid").alias("update_id"))
+    sums = run_sums(log, compared).select(F.col("update_id").alias("_uid"), "dataset", "expectation",
                                 _fail_rate(F.col("passing_records"), F.col("failing_records")).alias("_rate"))
     tagged = sums.join(roles, "_uid")
     out = tagged.groupBy("pipeline_id", "dataset", "expectation").agg(

@@ -43,6 +43,7 @@ class Workspace:
         base = root.rstrip("/") if root else checkpoint_root(spark)
         app = re.sub(r"[^A-Za-z0-9_.-]", "_", spark.sparkContext.applicationId)
         self.folder = f"{base}/rowcheck/{app}/{namespace}"
+        self.lasting_folder = f"{base}/rowcheck/lasting/{namespace}"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION '{self.folder}/tables'")
 
     @classmethod
@@ -68,9 +69,13 @@ class Workspace:
         return self.spark.catalog.tableExists(f"{self.namespace}.{name}")
 
     def path(self, *parts: str) -> str:
-        """A fixed folder in the workspace, for state that must survive restarts."""
+        """A fixed folder of this application's workspace."""
         return "/".join([self.folder, *parts])
 
+    def lasting_path(self, *parts: str) -> str:
+        """A fixed folder that later applications find again, for progress marks and state."""
+        return "/".join([self.lasting_folder, *parts])
+
     def new_path(self, kind: str) -> str:
         """A fresh folder for one run's intermediate data."""
         return self.path("runs", f"{kind}-{uuid.uuid4().hex}")

@@ -135,3 +135,10 @@ def test_zero_copies_gives_no_rows(spark, root):
     lookup = read_input(spark, f"{root}/sf0.001", taxi.STATES)
     assert defects.duplicate_rows(spark, defects.DUPLICATE_DRIVER, lookup, copies=0).count() == 0
     assert defects.duplicate_rows(spark, defects.DUPLICATE_DRIVER, lookup, copies=3).count() == 3
+
+
+def test_lookup_of_any_size_is_numbered_without_gaps(spark):
+    from rowcheck.operators.defects import indexed_lookup
+    lookup = spark.range(200_000).selectExpr("concat('s', id) AS state", "cast(id AS string) AS stateabv")
+    got = indexed_lookup(lookup, "state", "stateabv").selectExpr("count(DISTINCT _idx)", "min(_idx)", "max(_idx)").first()
+    assert tuple(got) == (200_000, 0, 199_999)

@@ -2,13 +2,18 @@
 its progress mark, and upserts are idempotent."""
 
 import datetime as dt
+import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from rowcheck.plans import taxi
 from rowcheck.plans.incremental import IncrementalCheck
 from rowcheck.plans.taxi_jobs import trips
 from rowcheck.operators import checks
+from rowcheck.rules import RuleSet
+from rowcheck.sources import runlog, tables
+from rowcheck.sources.workspace import Workspace
 
 
 def test_restart_after_a_stop_counts_each_row_once(spark, root, tmp_path, monkeypatch):
@@ -35,10 +40,57 @@ def test_restart_after_a_stop_counts_each_row_once(spark, root, tmp_path, monkey
     assert resumed.checked_rows().exceptAll(src).count() == 0
 
 
+TRIP = "id int, x int, at timestamp_ntz"
+
+
+def made_up(spark, *hours):
+    day = dt.datetime(2026, 1, 1)
+    return spark.createDataFrame([(i, i - 1, day + dt.timedelta(hours=h)) for i, h in enumerate(hours)], TRIP)
+
+
+def counts(scores):
+    return {(r.expectation, r.passing_records, r.failing_records) for r in scores.collect()}
+
+
+def test_late_row_inside_the_span_is_checked(spark, tmp_path):
+    rules = RuleSet([("positive", "x > 0")])
+    job = IncrementalCheck(spark, made_up(spark, 0), rules, "t", "at", str(tmp_path / "inc"))
+    assert job.run_once(dt.timedelta(days=1)) and not job.run_once(dt.timedelta(days=1))
+    later = IncrementalCheck(spark, made_up(spark, 0, 5), rules, "t", "at", str(tmp_path / "inc"))
+    assert later.run_all(dt.timedelta(days=1)) == 1
+    assert later.checked_rows().count() == 2
+
+
+def test_log_equals_the_counts_after_a_stop_and_new_arrivals(spark, tmp_path, monkeypatch):
+    rules, name = RuleSet([("positive", "x > 0")]), f"log_{uuid.uuid4().hex[:8]}"
+    tables.ensure_table(spark, name, runlog.LOG_SCHEMA)
+
+    def job(*hours):
+        return IncrementalCheck(spark, made_up(spark, *hours), rules, "t", "at", str(tmp_path / "inc"), name)
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped before logging")
+
+    with monkeypatch.context() as m:
+        m.setattr(runlog, "record_run", stop)
+        with pytest.raises(RuntimeError):
+            job(0, 1).run_all()
+    assert job(0, 1, 30, 31, 32).run_all() == 1
+    assert job(0, 1, 30, 31, 32).run_all() == 0
+    logged = runlog.run_sums(spark.table(name)).groupBy("expectation").agg(
+        F.sum("passing_records").alias("passing_records"), F.sum("failing_records").alias("failing_records"))
+    assert counts(logged) == counts(job(0).cumulative_scores()) == {("positive", 3, 2)}
+
+
+def test_state_is_found_by_the_next_application(spark, root):
+    ws = Workspace.for_inputs(spark, root)
+    assert spark.sparkContext.applicationId in ws.path("x")
+    assert spark.sparkContext.applicationId not in ws.lasting_path("x")
+
+
 def test_upsert_rerun_changes_nothing(spark, root):
     from rowcheck.plans.upsert import CurrentTable
     from rowcheck.plans.taxi_jobs import VERSION_ORDER, trip_latest_version
-    from rowcheck.sources.workspace import Workspace
     data = f"{root}/sf0.001"
     src = trips(spark, data)
     ws = Workspace.fresh(spark, data)

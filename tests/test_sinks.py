@@ -62,11 +62,3 @@ def test_split_with_an_empty_side(spark, tmp_path):
     df = spark.createDataFrame([(1, False)], "id int, is_quarantined boolean")
     _, valid, bad = tables.publish_split(df, "is_quarantined", str(tmp_path / "split"), fresh_name(), fresh_name())
     assert valid.count() == 1 and bad.count() == 0
-
-
-def test_declared_view_parses_name_rules_and_query():
-    from rowcheck.sources.declared import parse_declaration
-    d = parse_declaration("CREATE OR REFRESH MATERIALIZED VIEW v (\n CONSTRAINT a EXPECT (x > 0),\n"
-                          " CONSTRAINT b EXPECT (f(y) IN (1, 2) AND z = ')')\n) AS SELECT * FROM t;")
-    assert d.name == "v" and d.rules.names == ["a", "b"] and d.query == "SELECT * FROM t"
-    assert d.rules["b"].sql == "f(y) IN (1, 2) AND z = ')'"

@@ -40,7 +40,7 @@ def test_hot_key_join_is_split_and_exact(spark):
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
     with conf(spark, settings):
-        out = with_key_count(rows, ["driver"], "num_driver_entries", hot_rows=10_000, salts=16)
+        out = with_key_count(rows, ["driver"], "num_driver_entries", hot_share=1 / 30, salts=16)
         got = out.groupBy("num_driver_entries").agg(F.count(F.lit(1)).alias("rows")).collect()
         per_task = out.groupBy(F.spark_partition_id().alias("p")).count().agg(F.max("count")).first()[0]
     assert {r.num_driver_entries: r.rows for r in got} == {n // 3: n // 3, 1: n - n // 3}
@@ -50,6 +50,6 @@ def test_hot_key_join_is_split_and_exact(spark):
 def test_null_keys_get_null_counts_and_spread(spark):
     rows = spark.range(30_000).select(F.when(F.col("id") % 2 == 0, F.lit(None)).otherwise(F.col("id").cast("string"))
                                       .alias("k"))
-    out = with_key_count(rows, ["k"], "n", hot_rows=100, salts=8)
+    out = with_key_count(rows, ["k"], "n", hot_share=1 / 300, salts=8)
     got = {r.n: r.c for r in out.groupBy("n").agg(F.count(F.lit(1)).alias("c")).collect()}
     assert got == {None: 15_000, 1: 15_000}
