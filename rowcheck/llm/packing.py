@@ -118,7 +118,7 @@ def pack(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "tex
     def tokenise(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoding = tokenizer(vocabulary)
         for column in columns:
-            yield pa.array([np.append(encoding.encode_to_numpy(t.as_py() or ""), end).astype("<u4").tobytes() for t in column], pa.binary())
+            yield pa.array([np.append(encoding.encode_to_numpy(t.as_py() or "", allowed_special="all"), end).astype("<u4").tobytes() for t in column], pa.binary())
 
     tokens = F.arrow_udf(tokenise, "binary")
 
