@@ -4,8 +4,9 @@ Two texts link when shared * 100 >= percent * all, over their distinct n-word
 shingles. Candidates come from prefix filtering: with shingles ordered from
 rare to frequent, two texts that link share one within a short prefix of each.
 The size of the sets (length filter), the places of the shared shingle
-(positional filter) and the halves after it (suffix filter) rule pairs out
-before their texts are compared, once per pair.
+(positional filter) and how many shingles each set has in every part of the
+hash range (suffix filter) rule pairs out before their texts are compared, once
+per pair. Texts are shuffled for the pairs that are left alone.
 
 How frequent a shingle is, is counted over all documents in a table of fixed
 size, indexed by hash. Collisions there change the order only, never a result.
@@ -23,6 +24,7 @@ Rows without an id are left out. Rows that repeat an id are linked through it.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from math import ceil
 
@@ -33,8 +35,10 @@ from pyspark.sql import functions as F
 
 from rowcheck.llm.components import components
 from rowcheck.llm.text_arrays import Words, blocks, mix, shingle_sets, utf8
+from rowcheck.sources.workspace import checkpoint_root
 
 SLOTS = 1 << 18
+PARTS_BITS = 6
 
 
 def shingle_frequencies(docs: DataFrame, n: int) -> np.ndarray:
@@ -56,14 +60,14 @@ def shingle_frequencies(docs: DataFrame, n: int) -> np.ndarray:
 
 
 def _prefixes(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """One row per document: size of its set, a key of the set, and its prefix as (rank, shingle) in order."""
+    """One row per document: size of its set, a key of the set, its prefix as (rank, shingle) in order, and how many shingles are in each part of the hash range."""
     table = docs.sparkSession.sparkContext.broadcast(shingle_frequencies(docs, n))  # SLOTS numbers, whatever the input
 
     def prefix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequency = table.value
         for batch in batches:
             for part, data, offsets in blocks(batch, "text"):
-                sizes, keys, tokens = [], [], []
+                sizes, keys, tokens, spreads = [], [], [], []
                 for found in shingle_sets(Words(data, offsets, lower=True), n):
                     size = len(found)
                     sizes.append(size)
@@ -72,26 +76,34 @@ def _prefixes(docs: DataFrame, n: int, percent: int) -> DataFrame:
                     # one number that sorts shingles from rare to frequent: 16 bits of frequency, 47 of hash
                     order = np.sort((np.minimum(rank, 65535).astype(np.uint64) << np.uint64(47)) | (found >> np.uint64(17)))
                     tokens.append(order[: size - ceil(percent * size / 100) + 1 if size else 0].astype(np.int64))
+                    spreads.append(np.bincount((found >> np.uint64(64 - PARTS_BITS)).astype(np.int64), minlength=1 << PARTS_BITS).astype(np.int32))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), pa.array(sizes, pa.int32()), pa.array(keys, pa.string()), pa.array(tokens, pa.list_(pa.int64()))],
-                    ["id", "size", "same", "prefix"],
+                    [part.column("id"), pa.array(sizes, pa.int32()), pa.array(keys, pa.string()), pa.array(tokens, pa.list_(pa.int64())), pa.array(spreads, pa.list_(pa.int32()))],
+                    ["id", "size", "same", "prefix", "spread"],
                 )
 
-    return docs.mapInArrow(prefix, "id long, size int, same string, prefix array<long>")
+    return docs.mapInArrow(prefix, "id long, size int, same string, prefix array<long>, spread array<int>")
 
 
-def overlap_at_most(a: np.ndarray, b: np.ndarray, parts: int = 8) -> int:
-    """Suffix filter: the values two sorted sets can share at most, from how many each has between common pivots."""
-    if not len(a) or not len(b):
-        return 0
-    pivots = a[len(a) * np.arange(1, parts) // parts]
-    cuts = [np.diff(np.searchsorted(x, pivots), prepend=0, append=0) for x in (a, b)]
-    cuts[0][-1], cuts[1][-1] = len(a) - cuts[0][:-1].sum(), len(b) - cuts[1][:-1].sum()
-    return int(np.minimum(*cuts).sum())
+def _possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that can link by the number of shingles they have in each part of the hash range.
 
+    They are written to a table, so that Spark knows how many there are when
+    it plans the join with the texts.
+    """
+    for c in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("id").alias(c), F.col("size").alias(f"size_{c}"), F.col("spread").alias(f"spread_{c}")), c)
+    shared = F.aggregate(F.zip_with("spread_a", "spread_b", lambda x, y: F.least(x, y)), F.lit(0), lambda s, x: s + x)
+    possible = pairs.where((100 + percent) * shared.cast("long") >= percent * (F.col("size_a") + F.col("size_b")).cast("long"))
+    path = f"{checkpoint_root(pairs.sparkSession)}/pairs-{uuid.uuid4().hex}"
+    possible.select("a", "b").distinct().write.parquet(path)
+    return pairs.sparkSession.read.schema("a long, b long").parquet(path)
 
-def _linked(pairs: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
+
+def _linked(pairs: DataFrame, sets: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose texts link."""
+    pairs = _possible(pairs, sets, percent)
+    docs = docs.join(pairs.select(F.explode(F.array("a", "b")).alias("id")), "id", "left_semi")
     left = docs.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
     right = docs.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
 
@@ -101,11 +113,7 @@ def _linked(pairs: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFram
                 keep = []
                 sets = [shingle_sets(Words(*utf8(part.column(c)), lower=True), n) for c in ("text_a", "text_b")]
                 for x, y in zip(*sets, strict=True):
-                    need = percent * (len(x) + len(y))
-                    if (100 + percent) * overlap_at_most(x, y) < need:
-                        keep.append(False)
-                    else:
-                        keep.append((100 + percent) * len(np.intersect1d(x, y, assume_unique=True)) >= need)
+                    keep.append((100 + percent) * len(np.intersect1d(x, y, assume_unique=True)) >= percent * (len(x) + len(y)))
                 yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     return pairs.join(right, "b").join(left, "a").select("a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long")
@@ -126,10 +134,9 @@ def alike(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "doc_id", t
     # shingles with the same members find the same pairs: the first in order, which the filters rely on, stands for all
     groups = groups.groupBy("n", "members").agg(F.min("token").alias("token"), F.min_by("hub", "token").alias("hub"))
     found = shared.join(groups.select("token", "hub"), "token").checkpoint()
-    docs = docs.join(found.select("id").distinct(), "id", "left_semi").checkpoint()  # only these are compared
 
     near = found.where("id <> hub").select(F.greatest("id", "hub").alias("a"), F.least("id", "hub").alias("b")).distinct()
-    links = _linked(near, docs, n, percent).unionByName(copies).checkpoint()
+    links = _linked(near, sets, docs, n, percent).unionByName(copies).checkpoint()
     known = components(links)
 
     named = found.join(known, "id", "left").withColumn("component", F.coalesce("component", "id"))
@@ -146,7 +153,7 @@ def alike(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "doc_id", t
         & (100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size"))
         & ((100 + percent) * rest >= percent * size),
     ).select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b"))
-    late = _linked(missed.distinct(), docs, n, percent)
+    late = _linked(missed.distinct(), sets, docs, n, percent)
     stars = known.select(F.col("id").alias("a"), F.col("component").alias("b"))
     final = components(stars.unionByName(late))
     return sets.join(final, "id", "left").select("id", F.col("size").cast("long").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
