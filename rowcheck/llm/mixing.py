@@ -1,14 +1,15 @@
 """Interleave sources so that every stretch of the mix holds them by their target weights.
 
-Each source's documents are dealt into blocks. With weights as whole numbers
-that add up to one period, block i of a source of weight w is released at slot
-floor(i * period / w) and due by slot ceil((i + 1) * period / w). Of the
-released blocks the one due first goes next. So each source is always less
-than one block away from its exact share.
+Each source's documents are dealt into blocks, and each slot of the mix takes
+one block. A source's exact share of the slots follows from its weight; when a
+source runs out, the others share its slots by their own weights. A block is
+released in the slot where its source's exact share begins to need it and due
+by the slot where the share has used it up. Of the released blocks the one due
+first goes next. So each source is always less than one block away from its
+exact share, however long the mix is and however many sources it has.
 
-The order repeats every period, so one period is worked out and applied to all
-blocks at once. When a source runs out, the others go on by their own weights.
-No document is dropped or repeated.
+The order is worked out on the driver with whole numbers, so nothing is
+rounded; it holds one row per block. No document is dropped or repeated.
 
 A null source is a source of its own. Rows with equal texts and ids are placed
 next to each other.
@@ -16,54 +17,62 @@ next to each other.
 
 from __future__ import annotations
 
+from array import array
+from bisect import bisect_left
 from collections.abc import Mapping
-from math import ceil
+from fractions import Fraction
+from heapq import heappop, heappush
+from math import ceil, lcm
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-PERIOD = 200
 BLOCK_ROWS = 32
 PART_ROWS = 10_000
 
 
-def whole_weights(weights: Mapping[str | None, float], period: int) -> dict[str | None, int]:
-    """Weights as whole numbers of at least 1 that add up to the period (or to their number, if that is more)."""
-    period, total = max(period, len(weights)), sum(weights.values())
-    exact = {s: 1 + w / total * (period - len(weights)) for s, w in weights.items()}
-    out = {s: int(x) for s, x in exact.items()}
-    for s in sorted(exact, key=lambda s: (out[s] - exact[s], str(s)))[: period - sum(out.values())]:
-        out[s] += 1
-    return out
-
-
-def period_order(weights: Mapping[str | None, int]) -> dict[str | None, list[int]]:
-    """The slots of each source's blocks within one period: earliest deadline first among released blocks."""
-    period, given = sum(weights.values()), {s: 0 for s in weights}
-    slots: dict[str | None, list[int]] = {s: [] for s in weights}
-    for t in range(period):
-        ready = [s for s, w in weights.items() if given[s] < w and given[s] * period // w <= t]
-        s = min(ready, key=lambda s: (-(-(given[s] + 1) * period // weights[s]), str(s)))
-        given[s] += 1
-        slots[s].append(t)
-    return slots
-
-
-def phases(blocks: Mapping[str | None, int], weights: Mapping[str | None, float], period: int) -> list[tuple]:
-    """(source, first block, first slot, blocks a period, period length, slots) until every source has run out."""
-    left, done, start, out = dict(blocks), {s: 0 for s in blocks}, 0, []
-    while left:
-        whole = whole_weights({s: weights[s] for s in left}, period)
-        order, length = period_order(whole), sum(whole.values())
-        rounds = min(ceil(left[s] / whole[s]) for s in left)
-        for s in list(left):
-            out.append((s, done[s], start, whole[s], length, order[s]))
-            done[s] += rounds * whole[s]
-            left[s] -= rounds * whole[s]
-            if left[s] <= 0:
-                del left[s]
-        start += rounds * length
-    return out
+def block_order(blocks: Mapping[str | None, int], weights: Mapping[str | None, float]) -> pa.Table:
+    """Each block's source, number, release, deadline and slot, in the order of the slots.
+
+    Sources without a positive weight follow when all others have run out.
+    """
+    exact = {s: Fraction(weights[s]) for s in blocks if weights[s] > 0}
+    scale = lcm(*(w.denominator for w in exact.values()))
+    columns, listed = [array("q") for _ in range(5)], []
+    for group in ({s: int(w * scale) for s, w in exact.items()}, {s: 1 for s in blocks if s not in exact}):
+        begin = len(columns[0])
+        # Source k runs out before source k + 1. Until then the sources from k on share the slots.
+        names = sorted(group, key=lambda s: (Fraction(blocks[s], group[s]), s is not None, str(s)))
+        sizes, shares = [blocks[s] for s in names], [group[s] for s in names]
+        gone, active = [begin], [sum(shares)]
+        for size, share in zip(sizes, shares, strict=True):
+            gone.append(gone[-1] + size)
+            active.append(active[-1] - share)
+        stage = [0] * len(names)
+
+        def reached(source: int, count: int) -> tuple[int, int]:
+            """The slots around the moment when the source's exact share is ``count`` blocks."""
+            own, k = shares[source], stage[source]
+            if count * shares[k] > sizes[k] * own:
+                k = stage[source] = bisect_left(range(source), True, k, key=lambda j: count * shares[j] <= sizes[j] * own)
+            whole, part = divmod(count * active[k], own)
+            return gone[k] + whole, gone[k] + whole + (part > 0)
+
+        waiting = [(begin, source, 0) for source in range(len(names))]
+        ready: list[tuple[int, int, int, int]] = []
+        for slot in range(begin, gone[-1]):
+            while waiting and waiting[0][0] <= slot:
+                release, source, block = heappop(waiting)
+                heappush(ready, (reached(source, block + 1)[1], source, block, release))
+            deadline, source, block, release = heappop(ready)
+            for column, value in zip(columns, (len(listed) + source, block, release, deadline, slot), strict=True):
+                column.append(value)
+            if block + 1 < sizes[source]:
+                heappush(waiting, (reached(source, block + 1)[0], source, block + 1))
+        listed += names
+    places, *numbers = (pa.array(c, pa.int64()) for c in columns)
+    return pa.table([pa.array(listed, pa.string()).take(places), *numbers], names=["_source", "_block", "release", "deadline", "slot"])
 
 
 def numbered(docs: DataFrame, group: str, key: str, out: str, part_rows: int = PART_ROWS) -> DataFrame:
@@ -78,13 +87,13 @@ def numbered(docs: DataFrame, group: str, key: str, out: str, part_rows: int = P
     return joined.withColumn(out, F.col("_start") + F.col("_row") - 1).drop("_draw", "_part", "_row", "_g", "_p", "_start")
 
 
-def mix_plan(docs: DataFrame, weights: Mapping[str | None, float] | None = None, source: str = "source", key: str = "doc_id", block_rows: int = BLOCK_ROWS, period: int = PERIOD) -> DataFrame:
+def mix_plan(docs: DataFrame, weights: Mapping[str | None, float] | None = None, source: str = "source", key: str = "doc_id", block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Each document's place: key, source, number, block, release, deadline, slot.
 
     Ordered by (slot, number) the documents are in the mix's order. Without
     ``weights`` a source weighs the square root of its number of documents,
     which brings small sources forward. A source that ``weights`` leaves out
-    has the least weight in it. Sources are listed on the driver.
+    has the least weight in it.
     """
     rows = docs.select(F.col(key), F.col(source))
     sizes = {r[0]: r[1] for r in rows.groupBy(source).count().collect()}
@@ -92,25 +101,10 @@ def mix_plan(docs: DataFrame, weights: Mapping[str | None, float] | None = None,
         weights = {s: n**0.5 for s, n in sizes.items()}
     chosen = {s: weights.get(s, min(weights.values(), default=1)) for s in sizes}
     blocks = {s: ceil(n / block_rows) for s, n in sizes.items()}
-    schema = "_source string, _first long, _start long, _each int, _length int, _slots array<int>"
-    spark = docs.sparkSession
-    steps = spark.createDataFrame(phases(blocks, chosen, period), schema)
-    steps = steps.groupBy("_source").agg(F.sort_array(F.collect_list(F.struct("_first", "_start", "_each", "_length", "_slots"))).alias("_steps"))
+    order = docs.sparkSession.createDataFrame(block_order(blocks, chosen))
     placed = numbered(rows, source, key, "number").withColumn("block", F.floor(F.col("number") / block_rows))
-    placed = placed.join(F.broadcast(steps), placed[source].cast("string").eqNullSafe(steps["_source"]))  # a row per source
-    step = F.element_at(F.filter("_steps", lambda s: s["_first"] <= F.col("block")), -1)
-    placed = placed.withColumn("_step", step).drop("_steps")
-    each, length, within = F.col("_step._each"), F.col("_step._length"), F.col("block") - F.col("_step._first")
-    start = F.col("_step._start")
-    return placed.select(
-        key,
-        source,
-        "number",
-        "block",
-        (start + F.floor(within * length / each)).alias("release"),
-        (start + F.ceil((within + 1) * length / each)).alias("deadline"),
-        (start + F.floor(within / each) * length + F.get("_step._slots", (within % each).cast("int"))).alias("slot"),
-    )
+    placed = placed.join(order, placed[source].cast("string").eqNullSafe(order["_source"]) & (placed["block"] == order["_block"]))
+    return placed.select(key, source, "number", "block", "release", "deadline", "slot")
 
 
 def mixed(docs: DataFrame, weights: Mapping[str | None, float] | None = None, source: str = "source", key: str = "doc_id") -> DataFrame:

@@ -103,12 +103,30 @@ def test_fingerprints(docs, texts):
 def test_mix_keeps_to_the_weights(spark):
     rows = spark.range(6000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 10 < 7, "big").when(F.col("id") % 10 < 9, "mid").alias("source"))
     weights = {"big": 0.5, "mid": 0.3, None: 0.2}
-    plan = mixing.mix_plan(rows, weights, block_rows=10, period=50).toPandas().sort_values(["slot", "number"])
+    plan = mixing.mix_plan(rows, weights, block_rows=10).toPandas().sort_values(["slot", "number"])
     assert len(plan) == 6000 and (plan.release <= plan.slot).all() and (plan.slot < plan.deadline).all()
-    whole = mixing.whole_weights(weights, 50)
     for upto in range(1, 100):  # before any source has run out
         have = plan[plan.slot < upto].groupby(plan.source.fillna("none")).block.nunique()
-        assert all(abs(have.get(s or "none", 0) - upto * w / 50) < 1 for s, w in whole.items())
+        assert all(abs(have.get(s or "none", 0) - upto * w) < 1 for s, w in weights.items())
+
+
+@pytest.mark.parametrize("sources", [3, 20, 250])
+def test_long_mixes_of_many_sources_keep_to_the_given_weights(sources):
+    weights = {"big": 0.5} | {f"s{k}": 0.5 * (k + 1) ** 0.5 / sum((j + 1) ** 0.5 for j in range(sources - 1)) for k in range(sources - 1)}
+    blocks = {s: 1 + int(20_000 * w * (1 + k % 3)) for k, (s, w) in enumerate(weights.items())}
+    order = mixing.block_order(blocks, weights).to_pandas()
+    assert order.slot.tolist() == list(range(sum(blocks.values()))) and order.groupby("_source")._block.nunique().to_dict() == blocks
+    assert (order.release <= order.slot).all() and (order.slot < order.deadline).all()
+    steps = np.arange(1, 20_000)  # before any source has run out
+    for s, w in weights.items():
+        have = np.cumsum(order._source == s)[: len(steps)]
+        assert np.abs(have - steps * w / sum(weights.values())).max() < 1
+
+
+def test_sources_without_weight_come_last():
+    order = mixing.block_order({"a": 3, None: 2, "b": 2}, {"a": 1, None: 0.5, "b": 0})
+    assert order["_source"].to_pylist()[-2:] == ["b", "b"] and order["slot"].to_pylist() == list(range(7))
+    assert mixing.block_order({}, {}).num_rows == 0
 
 
 def test_packing_is_an_exact_round_trip(docs, texts):
