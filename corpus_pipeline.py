@@ -9,6 +9,7 @@ lost executor costs no more than its part of one stage.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,14 +46,17 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pack the documents into sequences of 1024 tokens.
 
-    Documents read from files are packed with those near them there, so the
-    sequences follow the mix's order.
+    Documents are packed with those they share words with. The sequences of
+    documents that Spark wrote to files are numbered in the order of their first
+    documents there, so they follow the mix.
     """
-    if not docs.inputFiles():
+    files = docs.inputFiles()
+    numbers = {int(m[1]) for f in files if (m := re.search(r"/part-(\d+)[^/]*$", f))}
+    if not files or len(numbers) < len(files):  # the files have no order
         return packing.pack(docs, tokens.default_path()).withColumnRenamed("id", "doc_id")
-    file = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).try_cast("long")
-    stretch = F.shiftleft(F.coalesce(file, F.lit(0)), 12) + F.floor(F.col("_metadata.row_index") / packing.SHARD_DOCUMENTS)
-    return packing.pack(docs.withColumn("_stretch", stretch), tokens.default_path(), shard="_stretch").withColumnRenamed("id", "doc_id")
+    file = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("long")
+    place = F.shiftleft(file, 26) + F.col("_metadata.row_index")
+    return packing.pack(docs.withColumn("_place", place), tokens.default_path(), place="_place").withColumnRenamed("id", "doc_id")
 
 
 STAGES = [

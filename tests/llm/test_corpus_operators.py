@@ -138,6 +138,29 @@ def test_packing_is_an_exact_round_trip(docs, texts):
     assert pieces.id.nunique() == len(texts) and filled.max() <= 1024 and (filled < 1024).sum() <= 1
 
 
+def test_sequences_hold_documents_on_one_subject(spark, monkeypatch):
+    """Made-up texts on 40 subjects, many more than a shard holds."""
+    monkeypatch.setattr(packing, "SHARD_DOCUMENTS", 100)
+    encoding, draw = tokens.tokenizer(tokens.default_path()), np.random.default_rng(5)
+    words = [w for w in (encoding.decode([t]) for t in range(2000, 20_000)) if re.fullmatch(" [a-z]{4,}", w)]
+    subjects, common = [words[30 * k : 30 * k + 30] for k in range(1, 41)], words[:30]
+    rows = [(i, "".join([*draw.choice(subjects[i % 40], 40), *draw.choice(common, 20)]), 5000 - i) for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, place long")
+    pieces = packing.pack(docs, tokens.default_path(), place="place").toPandas()
+    assert pieces.id.nunique() == 2000 and (pieces.groupby("id").length.sum() == pieces.groupby("id").doc_tokens.first()).all()
+    together = pieces.groupby("sequence_id").id.agg(lambda ids: (ids % 40).value_counts(normalize=True).iloc[0])
+    assert together.mean() > 0.6
+    first = pieces[pieces.offset == 0]
+    assert first.sequence_id.is_unique and (first.sequence_id // 2**20 == 5000 - first.id).all()
+
+
+def test_long_documents_are_compared_as_a_whole():
+    subject, other, end = np.arange(100, 108), np.arange(200, 208), np.array([1, 2])
+    texts = [np.append(subject, end), np.append(other, end), np.append(other, end + 2), np.append(subject, end + 4), *(np.arange(k, k + 10) for k in (300, 400, 500))]
+    opened = packing.fill_sequences(texts, [8] * 7, 4)[0]
+    assert opened == [(0, 8, 2), (3, 8, 2)]
+
+
 def test_likelihoods_add_up(spark):
     rows = [(1, "a b", True), (2, "a c", True), (3, "a zz", False), (4, None, False)]
     out = {r.id: r for r in suffix_tree.scored(spark.createDataFrame(rows, "doc_id long, text string, training boolean")).collect()}
