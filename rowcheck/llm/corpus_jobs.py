@@ -19,8 +19,6 @@ from rowcheck.llm import (
     toxicity,
 )
 
-TRUSTED_TEXTS = 20_000
-
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -64,15 +62,13 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", (fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
 
-def trusted_texts(docs: DataFrame, labels: DataFrame, most: int = TRUSTED_TEXTS) -> DataFrame:
-    """At most ``most`` documents that labels call good, chosen by a hash of the id."""
-    good = labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
-    chosen = good.orderBy(F.xxhash64(F.lit(17), "doc_id"), "doc_id").limit(most)
-    return docs.join(F.broadcast(chosen), "doc_id", "left_semi")
+def trusted_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """All documents that labels call good."""
+    return docs.join(labels.where("quality = 1").select("doc_id"), "doc_id", "left_semi")
 
 
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's rule counts and verdict; trusted text is a bounded sample of what labels call good."""
+    """Every document's rule counts and verdict; trusted text is all that labels call good."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
     ratios = quality_rules.log_ratios(docs, trusted_texts(docs, table(spark, folder, "labels")))
     return quality_rules.with_rules(docs, ratios).select(

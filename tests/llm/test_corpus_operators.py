@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rowcheck.llm import fingerprints, jaccard_join, mixing, packing, quality_classifier, quality_rules, secret_scan, suffix_dedup, suffix_tree, tokens, toxicity
+from rowcheck.llm import corpus_jobs, fingerprints, jaccard_join, mixing, packing, quality_classifier, quality_rules, secret_scan, suffix_dedup, suffix_tree, tokens, toxicity
 from rowcheck.llm.features import style_ngrams, word_stems
 
 SCHEMA = "doc_id long, text string, source string, secrets string"
@@ -91,6 +91,12 @@ def test_rule_counts(docs, texts):
     assert {r.doc_id for r in passing.collect()} == {i for i, r in judged.items() if r.kept}
 
 
+def test_all_good_texts_are_trusted(spark):
+    ids = spark.range(30_000).select(F.col("id").alias("doc_id"))
+    labels = ids.withColumn("quality", (F.col("doc_id") % 10 != 0).cast("int"))
+    assert corpus_jobs.trusted_texts(ids, labels.unionAll(labels)).count() == 27_000
+
+
 def test_fingerprints(docs, texts):
     order = sorted(texts, reverse=True)
     after = {r.doc_id: r["next"] for r in fingerprints.with_next_text(docs, "doc_id", "text", "next").collect()}
