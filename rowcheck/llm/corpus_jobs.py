@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from rowcheck.llm import (
     fingerprints,
+    importance_resampling,
     jaccard_join,
+    language_id,
+    lexical_search,
     mixing,
     packing,
     quality_classifier,
@@ -124,3 +127,22 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document less the passages of 100 bytes or more that occur earlier in the corpus."""
     cut = suffix_dedup.without_repeats(table(spark, folder, "documents"))
     return cut.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the longer documents, drawn by how much they look like the benchmark."""
+    return importance_resampling.resampled(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learnt from those outside the held-out quarter."""
+    docs = table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = fold(4) == 2
+    model = language_id.train(docs.where(~F.coalesce(held_out, F.lit(False))))
+    told = language_id.with_language(docs.drop("lang"), model)
+    return told.select("doc_id", held_out.alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score", "language.accepted")
+
+
+def benchmark_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """For every benchmark item the ten documents that its words rank highest."""
+    return lexical_search.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"))

@@ -11,6 +11,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 BLOCK_BYTES = 2 << 20
 
@@ -51,6 +52,12 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def closed(column: pa.Array) -> pa.Array:
+    """Every text with a space after it, so that no word reaches into the next text; a null text is empty."""
+    empty, space = pa.scalar("", pa.large_string()), pa.scalar(" ", pa.large_string())
+    return pc.binary_join_element_wise(pc.fill_null(column.cast(pa.large_string()), empty), empty, space)
+
+
 def blocks(batch: pa.RecordBatch, text: str, size: int = BLOCK_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Slices of whole texts with about ``size`` bytes each, so that arrays over them stay small."""
     _, offsets = utf8(batch.column(text))
