@@ -1,2 +1,2 @@
--- Roster rows carrying the fixed duplicate name.
-SELECT count(*)::BIGINT AS n FROM taxi_drivers WHERE driver = 'Duplicate Taxi Driver'
+-- Roster rows carrying the shared name.
+SELECT count(*)::BIGINT AS n FROM taxi_drivers WHERE driver = 'Spare Roster Driver'

@@ -21,7 +21,7 @@ def dq_run_entry(spark: SparkSession, data_dir: str, pipeline_id: str = taxi.TAX
     leaves no counts in the log for tables that were not written.
     """
     ws = Workspace.for_inputs(spark, data_dir)
-    lookup = spark.table(load_lookup(ws, data_dir))
+    lookup = load_lookup(ws, data_dir).rows()
     trip_scores = publish_checked(ws, trips(spark, data_dir), taxi.TRIPS_DATASET, taxi.TRIPS_COMMENT,
                                   taxi.trip_rules(), taxi.TRIPS_DATASET)
     driver_scores = publish_checked(ws, taxi.enrich_drivers(drivers(spark, data_dir), lookup),
@@ -29,13 +29,12 @@ def dq_run_entry(spark: SparkSession, data_dir: str, pipeline_id: str = taxi.TAX
                                     taxi.DRIVERS_DATASET)
     checked = spark.table(ws.table(taxi.DRIVERS_DATASET))
     rules = taxi.driver_rules()
-    status = tables.materialize(checks.with_status(checked, rules), ws.table("taxi_driver_dq_status"))
-    tables.publish_split(checks.with_quarantine(checked, rules), checks.QUARANTINE_FLAG,
-                         ws.new_path("drivers_split"), ws.table("valid_drivers"),
-                         ws.table("quarantined_drivers"), view_name="quarantine_drivers")
-    tables.publish_split(status, _subset_route(), ws.new_path("drivers_subset"),
-                         ws.table("valid_subset"), ws.table("quarantine_subset"))
-    ws.expose("states", "taxi_driver_dq_status", "valid_drivers", "quarantined_drivers", "valid_subset",
+    status = ws.publisher.refresh(checks.with_status(checked, rules), "taxi_driver_dq_status")
+    split, _, _ = ws.publisher.refresh_split(checks.with_quarantine(checked, rules), checks.QUARANTINE_FLAG,
+                                             "valid_drivers", "quarantined_drivers")
+    tables.register_view(split, "quarantine_drivers")
+    ws.publisher.refresh_split(status, _subset_route(), "valid_subset", "quarantine_subset")
+    ws.expose("taxi_driver_dq_status", "valid_drivers", "quarantined_drivers", "valid_subset",
               "quarantine_subset")
     log_name = run_log_table(ws, data_dir)
     run_id = runlog.record_run(spark, log_name, trip_scores.unionByName(driver_scores), pipeline_id)

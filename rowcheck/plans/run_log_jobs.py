@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rowcheck.plans import taxi
 from rowcheck.plans.taxi_jobs import publish_checked, run_log_table, trips
-from rowcheck.sources import runlog, tables
+from rowcheck.sources import runlog
 from rowcheck.sources.inputs import read_input
 from rowcheck.sources.workspace import Workspace
 
@@ -63,9 +63,8 @@ def run_log_bad_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     run_log_quarantined_progress. Returns the quarantined events."""
     ws = Workspace.for_inputs(spark, data_dir)
     checked = runlog.payload_problems(log(spark, data_dir))
-    _, _, bad = tables.publish_split(checked, F.col("reason").isNotNull(), ws.new_path("payload_split"),
-                                     ws.table("run_log_usable_progress"),
-                                     ws.table("run_log_quarantined_progress"))
+    _, _, bad = ws.publisher.refresh_split(checked, F.col("reason").isNotNull(), "run_log_usable_progress",
+                                           "run_log_quarantined_progress")
     ws.expose("run_log_usable_progress", "run_log_quarantined_progress")
     return bad.select("id", "timestamp", "pipeline_id", "update_id", "flow_name", "reason")
 

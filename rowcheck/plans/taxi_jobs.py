@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from rowcheck.operators import checks, dedup, diagnose, profile
 from rowcheck.operators.enrich import key_counts
-from rowcheck.operators.defects import DUPLICATE_DRIVER
 from rowcheck.plans import taxi
 from rowcheck.rules import RuleSet
 from rowcheck.sources import runlog, tables
 from rowcheck.sources.inputs import read_input
+from rowcheck.sources.loads import InsertOnlyTable
 from rowcheck.sources.workspace import Workspace
 
 
@@ -56,7 +56,7 @@ def publish_checked(ws: Workspace, df: DataFrame, name: str, comment: str, rules
     """Refresh table ``name`` with every row of ``df`` and score ``rules`` in
     the same pass (an observation on the write). Returns the scores."""
     watched, obs = checks.observed(df, rules, f"scores_{name.replace('`', '').replace('.', '_')}")
-    tables.materialize(watched, ws.table(name), comment)
+    ws.publisher.refresh(watched, name, comment)
     ws.expose(name)
     return checks.observed_scores(ws.spark, obs, rules, dataset)
 
@@ -101,9 +101,9 @@ def trip_status_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish terrible_trips_dq_status: every trip plus one pass flag per rule."""
     ws = Workspace.for_inputs(spark, data_dir)
     status = checks.with_status(trips(spark, data_dir), taxi.trip_rules())
-    tables.materialize(status, ws.table("terrible_trips_dq_status"))
+    out = ws.publisher.refresh(status, "terrible_trips_dq_status")
     ws.expose("terrible_trips_dq_status")
-    return spark.table(ws.table("terrible_trips_dq_status"))
+    return out
 
 
 def trips_quarantine_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,9 +111,8 @@ def trips_quarantine_split(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantined_trips from one write. Returns all flagged trips."""
     ws = Workspace.for_inputs(spark, data_dir)
     flagged = checks.with_quarantine(trips(spark, data_dir), taxi.trip_rules())
-    out, _, _ = tables.publish_split(flagged, checks.QUARANTINE_FLAG, ws.new_path("trips_split"),
-                                     ws.table("valid_trips"), ws.table("quarantined_trips"),
-                                     view_name="quarantine_trips")
+    out, _, _ = ws.publisher.refresh_split(flagged, checks.QUARANTINE_FLAG, "valid_trips", "quarantined_trips")
+    tables.register_view(out, "quarantine_trips")
     ws.expose("valid_trips", "quarantined_trips")
     return out
 
@@ -277,7 +276,7 @@ def driver_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def driver_status_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish taxi_driver_dq_status: checked rows plus one flag per rule."""
     ws = Workspace.for_inputs(spark, data_dir)
-    out = tables.materialize(driver_status(spark, data_dir), ws.table("taxi_driver_dq_status"))
+    out = ws.publisher.refresh(driver_status(spark, data_dir), "taxi_driver_dq_status")
     ws.expose("taxi_driver_dq_status")
     return out
 
@@ -287,9 +286,8 @@ def driver_quarantine_split(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantined_drivers from one write. Returns the flagged rows."""
     ws = Workspace.for_inputs(spark, data_dir)
     flagged = checks.with_quarantine(checked_drivers(spark, data_dir), taxi.driver_rules())
-    out, _, _ = tables.publish_split(flagged, checks.QUARANTINE_FLAG, ws.new_path("drivers_split"),
-                                     ws.table("valid_drivers"), ws.table("quarantined_drivers"),
-                                     view_name="quarantine_drivers")
+    out, _, _ = ws.publisher.refresh_split(flagged, checks.QUARANTINE_FLAG, "valid_drivers", "quarantined_drivers")
+    tables.register_view(out, "quarantine_drivers")
     ws.expose("valid_drivers", "quarantined_drivers")
     return out
 
@@ -302,9 +300,8 @@ def driver_subset_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route status rows on the age and state rules only; publish
     quarantine_subset and valid_subset. Returns the quarantined subset."""
     ws = Workspace.for_inputs(spark, data_dir)
-    _, _, quarantined = tables.publish_split(driver_status(spark, data_dir), _subset_route(),
-                                             ws.new_path("drivers_subset"), ws.table("valid_subset"),
-                                             ws.table("quarantine_subset"))
+    _, _, quarantined = ws.publisher.refresh_split(driver_status(spark, data_dir), _subset_route(),
+                                                   "valid_subset", "quarantine_subset")
     ws.expose("valid_subset", "quarantine_subset")
     return quarantined
 
@@ -348,7 +345,7 @@ def driver_entry_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return key_counts(drivers(spark, data_dir), ["driver"], "num_driver_entries")
 
 
-def hot_driver_row_count(spark: SparkSession, data_dir: str, name: str = DUPLICATE_DRIVER) -> DataFrame:
+def hot_driver_row_count(spark: SparkSession, data_dir: str, name: str = taxi.SHARED_DRIVER) -> DataFrame:
     """Exactly one row: roster rows carrying ``name`` (0 when none)."""
     return drivers(spark, data_dir).filter(F.col("driver") == F.lit(name)).agg(F.count(F.lit(1)).alias("n"))
 
@@ -396,30 +393,23 @@ def state_lookup_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.repeated_values(states(spark, data_dir), ["state", "stateabv"])
 
 
-LOOKUP_SCHEMA = "state string, stateabv string"
-
-
-def load_lookup(ws: Workspace, data_dir: str) -> str:
-    """Ensure the lookup table exists, starting from the state list when it
-    is created, then merge the proposed rows into it: insert-only on the
-    state name, so a rerun adds no row whose name is already present (a NULL
-    name matches nothing and is inserted by every run)."""
-    name = ws.table("states")
-    if not ws.exists("states"):
-        tables.ensure_table(ws.spark, name, LOOKUP_SCHEMA)
-        states(ws.spark, data_dir).select("state", "stateabv").write.insertInto(name)
-    tables.insert_missing(read_input(ws.spark, data_dir, taxi.STATE_UPDATES).select("state", "stateabv"),
-                          name, ["state"])
-    return name
+def load_lookup(ws: Workspace, data_dir: str) -> InsertOnlyTable:
+    """Ensure the lasting lookup table ``states`` exists, created from the
+    state list, then merge the proposed rows into it: insert-only on the state
+    name, so a rerun adds no row whose name is already present (a NULL name
+    matches nothing and is inserted by every run)."""
+    lookup = InsertOnlyTable(ws.spark, ws.lasting_path("states"))
+    lookup.create_once(states(ws.spark, data_dir).select("state", "stateabv"))
+    lookup.insert_missing(read_input(ws.spark, data_dir, taxi.STATE_UPDATES).select("state", "stateabv"), ["state"])
+    lookup.register(ws.table("states"))
+    ws.expose("states")
+    return lookup
 
 
 def state_lookup_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lookup after one load: each call uses a fresh workspace, so the
-    result never depends on earlier loads in the same session."""
-    ws = Workspace.fresh(spark, data_dir)
-    name = load_lookup(ws, data_dir)
-    ws.expose("states")
-    return spark.table(name)
+    """Load the lasting lookup table. Returns the rows it had after its first
+    load, whatever was loaded since; the table itself is ``states``."""
+    return load_lookup(Workspace.for_inputs(spark, data_dir), data_dir).rows(loads=2)
 
 
 # ---------------------------------------------------------------- schema

@@ -1,5 +1,5 @@
-"""Table sinks with the guarantees a data-quality job relies on: create once,
-refresh in full, append under a guard, and insert-only merges. They use the
+"""Table sinks with the guarantees a data-quality job relies on: create once
+and append under a guard. They use the
 session catalog with Parquet tables; each call is a normal Spark write, so a
 lost executor only re-runs its tasks."""
 
@@ -51,21 +51,6 @@ def append_if_fewer(df: DataFrame, target: str, where, threshold: int) -> DataFr
     return spark.table(target)
 
 
-def insert_missing(df: DataFrame, target: str, keys: list[str]) -> DataFrame:
-    """Insert-only merge: source rows whose keys equal no target row's keys
-    are appended; matched rows are never updated or deleted. Source
-    duplicates and NULL keys (which match nothing) are inserted as they are."""
-    spark = df.sparkSession
-    tgt = spark.table(target)
-    cond = None
-    for k in keys:
-        c = df[k] == tgt[k]
-        cond = c if cond is None else cond & c
-    new_rows = df.join(tgt, cond, "left_anti").select(*tgt.columns)
-    new_rows.write.insertInto(target)
-    return spark.table(target)
-
-
 def register_view(df: DataFrame, name: str) -> DataFrame:
     """Name a query as a session view, replacing an earlier one."""
     df.createOrReplaceTempView(name)
@@ -77,36 +62,6 @@ def set_comment(spark: SparkSession, name: str, comment: str) -> None:
     spark.sql(f"COMMENT ON TABLE {name} IS '{comment.replace(chr(39), chr(39) * 2)}'")
 
 
-def materialize(df: DataFrame, name: str, comment: str | None = None) -> DataFrame:
-    """Create or fully refresh table ``name`` from ``df``, with a comment.
-    ``df`` must not read ``name`` itself."""
-    df.write.mode("overwrite").format("parquet").saveAsTable(name)
-    if comment:
-        set_comment(df.sparkSession, name, comment)
-    return df.sparkSession.table(name)
-
-
-def publish_split(df: DataFrame, quarantined, folder: str, valid_name: str,
-                  quarantined_name: str, view_name: str | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Route rows on a never-NULL boolean (a column name or Column) and publish
-    both sides with one computation and one write: ``df`` is written once to
-    ``folder`` partitioned by the route, and each table is defined over its
-    partition. The written rows stay available as an unpublished view.
-    Returns (all rows, valid, quarantined)."""
-    spark = df.sparkSession
-    route = "_route"
-    cond = F.col(quarantined) if isinstance(quarantined, str) else quarantined
-    df.withColumn(route, F.coalesce(cond, F.lit(True))).write.partitionBy(route).parquet(folder)
-    schema = df.schema
-    for name, value in ((valid_name, "false"), (quarantined_name, "true")):
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.catalog.createTable(name, path=f"{folder}/{route}={value}", source="parquet", schema=schema)
-    written = spark.read.schema(schema).parquet(folder).select(*schema.names)
-    if view_name:
-        written.createOrReplaceTempView(view_name)
-    return written, spark.table(valid_name), spark.table(quarantined_name)
-
-
 def describe(spark: SparkSession, name: str) -> DataFrame:
     """Columns of a table in order: ordinal (1-based), col_name, data_type."""
     fields = spark.table(name).schema.fields

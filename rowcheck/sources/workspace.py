@@ -1,9 +1,10 @@
 """Where published tables, intermediate results and stream state live.
 
-A workspace is a catalog namespace plus a folder. By default the folder sits
-under the session's ``spark.checkpoint.dir`` (the shared folder a cluster
-names for lineage cuts and state), inside a subfolder per Spark application,
-so tables of one application never collide with files left by another.
+A workspace is a catalog namespace plus two folders under the session's
+``spark.checkpoint.dir`` (the shared folder a cluster names for lineage cuts
+and state). One belongs to this Spark application and holds intermediate data.
+The other holds published tables, lookups and progress marks; later
+applications that work on the same inputs find them there.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from rowcheck.sources.published import Publisher
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's ``spark.checkpoint.dir``; an error if it is unset."""
@@ -44,7 +47,10 @@ class Workspace:
         app = re.sub(r"[^A-Za-z0-9_.-]", "_", spark.sparkContext.applicationId)
         self.folder = f"{base}/rowcheck/{app}/{namespace}"
         self.lasting_folder = f"{base}/rowcheck/lasting/{namespace}"
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION '{self.folder}/tables'")
+        self.publisher = Publisher(spark, namespace, self.lasting_path("published"))
+        if not spark.catalog.databaseExists(namespace):
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION '{self.folder}/tables'")
+            self.publisher.reopen()
 
     @classmethod
     def for_inputs(cls, spark: SparkSession, folder: str) -> Workspace:

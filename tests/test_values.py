@@ -46,5 +46,7 @@ def test_a_second_load_merges_into_the_same_lookup(spark, folder):
                      taxi.STATE_UPDATES: ([("Ohio", "XX"), ("Utah", "UT"), ("Utah", "UT"), (None, "NN")], schema)})
     first = [(None, "NN"), ("Ohio", "OH"), ("Ohio", "OH"), ("Utah", "UT"), ("Utah", "UT")]
     for expected in (first, [(None, "NN"), *first]):  # a missing name matches nothing, so each load adds it
-        name = taxi_jobs.load_lookup(Workspace.for_inputs(spark, data), data)
-        assert sorted(map(tuple, spark.table(name).collect()), key=str) == sorted(expected, key=str)
+        taxi_jobs.load_lookup(Workspace.for_inputs(spark, data), data)
+        assert sorted(map(tuple, spark.table("states").collect()), key=str) == sorted(expected, key=str)
+    job = taxi_jobs.state_lookup_load(spark, data)
+    assert sorted(map(tuple, job.collect()), key=str) == sorted(first, key=str)  # the rows after the first load
