@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rowcheck.plans import taxi
 from rowcheck.plans.taxi_jobs import publish_checked, run_log_table, trips
-from rowcheck.sources import runlog
+from rowcheck.sources import run_monitor, runlog
 from rowcheck.sources.inputs import read_input
 from rowcheck.sources.workspace import Workspace
 
@@ -57,6 +57,16 @@ def run_score_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     return runlog.run_delta(log(spark, data_dir))
 
 
+def run_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per logged run: when it started and completed, and how many declared expectations never reported."""
+    return run_monitor.run_health(log(spark, data_dir))
+
+
+def run_failure_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failure rates of all runs, flagged where they are far above those of the ten runs before."""
+    return run_monitor.failure_anomalies(log(spark, data_dir))
+
+
 def run_log_bad_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """List progress events without usable counts and keep them apart: the
     events are written once, routed into run_log_usable_progress and
