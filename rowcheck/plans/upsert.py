@@ -5,9 +5,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from rowcheck.functions.literals import typed_literal
 from rowcheck.operators.dedup import latest_version
+from rowcheck.sources.paths import path_exists
+from rowcheck.sources.tables import register_view
 from rowcheck.sources.workspace import Workspace
 
 
@@ -25,27 +28,48 @@ def merge_newer(current: DataFrame, updates: DataFrame, key: str, order: list[st
     return best.select(key, *[F.col(f"_v.{c}").alias(c) for c in rest]).select(*cols)
 
 
+BUCKET = "_bucket"
+BUCKETS = 64
+
+
 class CurrentTable:
-    """A table of current rows. Each merge writes a new version folder and
-    points the table at it, so a merge never overwrites files it reads."""
+    """A lasting table of current rows, in partitions by a hash of the key.
+
+    A merge finds the updates that are new or newer than what the table holds,
+    and rewrites only the partitions they fall into; the others keep their
+    files. New partitions are written beside the old ones and take their place
+    when all tasks have ended. Use more ``buckets`` for a large table with
+    small updates; a table keeps the number it was created with."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType, key: str, order: list[str], buckets: int = BUCKETS):
+        self.spark, self.folder, self.schema = spark, folder, schema
+        self.key, self.order, self.buckets = key, order, buckets
 
-    def __init__(self, ws: Workspace, name: str, schema, key: str, order: list[str]):
-        self.ws, self.name, self.key, self.order = ws, ws.table(name), key, order
-        if not ws.exists(name):
-            ws.spark.catalog.createTable(self.name, path=ws.new_path(name), source="parquet", schema=schema)
+    def _stored(self) -> DataFrame:
+        if not path_exists(self.spark, self.folder):
+            return self.spark.createDataFrame([], self.schema).withColumn(BUCKET, F.lit(0))
+        whole = StructType([*self.schema.fields, StructField(BUCKET, IntegerType())])
+        return self.spark.read.schema(whole).parquet(self.folder)
 
     def rows(self) -> DataFrame:
-        return self.ws.spark.table(self.name)
+        return self._stored().drop(BUCKET)
 
-    def merge(self, updates: DataFrame) -> None:
-        spark = self.ws.spark
-        current = self.rows()
-        schema = current.schema
-        merged = merge_newer(current, updates.select(*current.columns), self.key, self.order)
-        path = self.ws.new_path(self.name.replace("`", "").split(".")[-1])
-        merged.write.parquet(path)
-        spark.sql(f"DROP TABLE IF EXISTS {self.name}")
-        spark.catalog.createTable(self.name, path=path, source="parquet", schema=schema)
+    def merge(self, updates: DataFrame) -> int:
+        """Insert new keys and replace rows by newer ones. Returns how many partitions were written."""
+        bucket = F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
+        stored = self._stored()
+        held = stored.select(F.col(self.key).alias("_key"), F.col(self.order[0]).alias("_at"))
+        winners = latest_version(updates.select(*self.schema.names), self.key, self.order)
+        as_new = (F.col(self.key) == F.col("_key")) & (F.col("_at") >= F.col(self.order[0]))
+        # Read twice below: by the list of partitions and by the merge.
+        newer = winners.join(held, as_new, "left_anti").withColumn(BUCKET, bucket).checkpoint()
+        touched = [r[0] for r in newer.select(BUCKET).distinct().collect()]  # at most one number a partition
+        if touched:
+            current = stored.filter(F.col(BUCKET).isin(touched)).drop(BUCKET)
+            merged = merge_newer(current, newer.drop(BUCKET), self.key, self.order).withColumn(BUCKET, bucket)
+            (merged.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                   .partitionBy(BUCKET).parquet(self.folder))
+        return len(touched)
 
 
 def arrival_cuts(df: DataFrame, col: str, batches: int) -> list:
@@ -54,7 +78,7 @@ def arrival_cuts(df: DataFrame, col: str, batches: int) -> list:
         return []
     probs = [i / batches for i in range(1, batches)]
     cuts = df.select(F.col(col)).agg(F.percentile_approx(col, probs, 1000).alias("q")).first()["q"]
-    return sorted(set(cuts))
+    return sorted(set(cuts or []))  # none for a table without rows
 
 
 def trip_upsert_merge(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
@@ -64,7 +88,7 @@ def trip_upsert_merge(spark: SparkSession, data_dir: str, batches: int = 3) -> D
 
     ws = Workspace.for_inputs(spark, data_dir)
     src = trips(spark, data_dir)
-    table = CurrentTable(ws, "current_trips", src.schema, "trip_id", VERSION_ORDER)
+    table = CurrentTable(spark, ws.lasting_path("current_trips"), src.schema, "trip_id", VERSION_ORDER)
     cuts = arrival_cuts(src, "ingested_at", batches)
     c = F.col("ingested_at")
     kind = src.schema["ingested_at"].dataType.simpleString()
@@ -77,5 +101,4 @@ def trip_upsert_merge(spark: SparkSession, data_dir: str, batches: int = 3) -> D
             cond = cond & (c <= typed_literal(hi, kind))
         table.merge(src.filter(cond))
         lo = hi
-    ws.expose("current_trips")
-    return table.rows()
+    return register_view(table.rows(), "current_trips")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rowcheck.plans import taxi
 from rowcheck.plans.incremental import IncrementalCheck
 from rowcheck.plans.taxi_jobs import trips
+from rowcheck.plans.upsert import CurrentTable, trip_upsert_merge
 from rowcheck.operators import checks
 from rowcheck.rules import RuleSet
 from rowcheck.sources import runlog, tables
@@ -88,16 +89,27 @@ def test_state_is_found_by_the_next_application(spark, root):
     assert spark.sparkContext.applicationId not in ws.lasting_path("x")
 
 
+def test_merges_rewrite_only_what_they_touch(spark, tmp_path):
+    """Batches with new, newer, equal and older rows; partitions without a change keep their files."""
+    rows = spark.range(200).select("id", F.lit(1).alias("at"), F.lit("a").alias("v"))
+    table = CurrentTable(spark, str(tmp_path / "current"), rows.schema, "id", ["at", "v"], buckets=16)
+    assert table.rows().count() == 0 and table.merge(rows.limit(0)) == 0
+    assert table.merge(rows) == 16
+    files = set(table.rows().inputFiles())
+    assert table.merge(rows) == 0 and table.merge(rows.withColumn("v", F.lit("z"))) == 0
+    one = rows.filter("id = 7")
+    newer = one.select("id", F.lit(2).alias("at"), F.explode(F.array(F.lit("b"), F.lit("c"))).alias("v"))
+    assert table.merge(newer.unionByName(rows.withColumn("at", F.lit(0)))) == 1
+    assert len(files - set(table.rows().inputFiles())) == 1
+    assert table.merge(one.withColumn("id", F.lit(500).cast("long"))) == 1
+    got = {r.id: (r["at"], r.v) for r in table.rows().collect()}
+    assert got == {**{i: (1, "a") for i in range(200)}, 7: (2, "c"), 500: (1, "a")} and table.rows().count() == 201
+
+
 def test_upsert_rerun_changes_nothing(spark, root):
-    from rowcheck.plans.upsert import CurrentTable
-    from rowcheck.plans.taxi_jobs import VERSION_ORDER, trip_latest_version
-    data = f"{root}/sf0.001"
-    src = trips(spark, data)
-    ws = Workspace.fresh(spark, data)
-    table = CurrentTable(ws, "current", src.schema, "trip_id", VERSION_ORDER)
-    table.merge(src)
-    first = table.rows()
-    expected = trip_latest_version(spark, data)
-    assert first.exceptAll(expected).count() == 0 and expected.exceptAll(first).count() == 0
-    table.merge(src)
-    assert table.rows().exceptAll(expected).count() == 0 and table.rows().count() == expected.count()
+    folder = f"{root}/sf0.001"
+    first = trip_upsert_merge(spark, folder)
+    before, files = first.count(), sorted(first.inputFiles())
+    again = trip_upsert_merge(spark, folder, batches=5)
+    assert again.count() == before == trips(spark, folder).select("trip_id").distinct().count()
+    assert sorted(again.inputFiles()) == files
