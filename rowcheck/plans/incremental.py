@@ -122,10 +122,10 @@ class IncrementalCheck:
 
     def cumulative_scores(self) -> DataFrame:
         """Counts summed over committed runs: dataset, expectation,
-        passing_records, failing_records."""
+        passing_records, failing_records; zeros before any run."""
         marks = self._marks()
         if marks is None:
-            return self.spark.createDataFrame([], checks.SCORE_SCHEMA)
+            return self.spark.createDataFrame([(self.dataset, name, 0, 0) for name in self.rules.names], checks.SCORE_SCHEMA)
         per_rule = marks.select(F.explode("counts").alias("c"))
         return (per_rule.groupBy(F.col("c.expectation").alias("expectation"))
                         .agg(F.sum("c.passing_records").alias("passing_records"),
