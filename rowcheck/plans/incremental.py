@@ -74,10 +74,10 @@ class IncrementalCheck:
         marks = self._marks()
         if self.log_table is None or marks is None:
             return 0
-        runs = {runlog.event_id(self.folder, str(r.run)): r.run for r in marks.select("run").distinct().collect()}
+        runs = marks.select("run", F.md5(F.concat_ws("|", F.lit(self.folder), F.col("run").cast("string"))).alias("_id")).distinct()
         events = runlog.read_run_log(self.spark.table(self.log_table), self.pipeline_id)
-        logged = {r.update_id for r in events.select("update_id").distinct().collect()}
-        missing = sorted((n, run_id) for run_id, n in runs.items() if run_id not in logged)
+        logged = events.select(F.replace("update_id", F.lit("-")).alias("_id"))
+        missing = [(r.run, runlog.event_id(self.folder, str(r.run))) for r in runs.join(logged, "_id", "left_anti").orderBy("run").collect()]
         for n, run_id in missing:
             scores = marks.filter(F.col("run") == n).select(F.lit(self.dataset).alias("dataset"), F.inline("counts"))
             runlog.record_run(self.spark, self.log_table, scores, self.pipeline_id, run_id)

@@ -6,6 +6,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from rowcheck.operators.reconcile import reconcile
 from rowcheck.sources import tables
 from rowcheck.sources.loads import InsertOnlyTable
 from rowcheck.sources.published import Publisher
@@ -120,3 +121,11 @@ def test_a_later_application_finds_published_tables(spark, publisher, tmp_path):
     Publisher(spark, "reopened", publisher.folder).reopen()
     counts = {n: spark.table(f"reopened.{n}").count() for n in (one, good, bad)}
     assert counts == {one: 3, good: 4, bad: 0}
+
+
+def test_reconciling_counts_repeated_rows_each_time(spark):
+    nan = float("nan")
+    expected = spark.createDataFrame([(1, nan), (1, nan), (2, None), (3, 1.0)], "id int, v double")
+    held = spark.createDataFrame([(nan, 1), (None, 2), (None, 2), (None, 4)], "v double, id int")
+    assert tuple(reconcile(expected, held).first()) == (4, 4, 2, 2)
+    assert tuple(reconcile(expected.limit(0), held.limit(0)).first()) == (0, 0, 0, 0)
