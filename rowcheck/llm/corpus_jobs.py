@@ -23,6 +23,9 @@ from rowcheck.llm import (
 )
 
 
+MARKS = 1 << 26  # 8 MB when all parts of the table are in use
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
@@ -66,8 +69,18 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trusted_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """All documents that labels call good."""
-    return docs.join(labels.where("quality = 1").select("doc_id"), "doc_id", "left_semi")
+    """All documents that labels call good.
+
+    Labels grow with the documents, so they are joined by a shuffle at every
+    size. Most other documents are left out before that by a table of
+    ``MARKS`` bits, one of which each good id sets."""
+    good = labels.where("quality = 1").select("doc_id").distinct()
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(MARKS))
+    part, place = F.bitmap_bucket_number(slot), F.bitmap_bit_position(slot)
+    marks = good.groupBy(part.alias("_part")).agg(F.bitmap_construct_agg(place).alias("_marks"))
+    byte = F.conv(F.hex(F.substring("_marks", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    likely = docs.join(F.broadcast(marks), part == F.col("_part")).where(F.getbit(byte, (place % 8).cast("int")) == 1)
+    return likely.select(*docs.columns).join(good.hint("merge"), "doc_id").select(*docs.columns)  # a semi join would be moved below the filter
 
 
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:

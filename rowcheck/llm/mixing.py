@@ -108,8 +108,8 @@ def mix_plan(docs: DataFrame, weights: Mapping[str | None, float] | None = None,
 
 
 def mixed(docs: DataFrame, weights: Mapping[str | None, float] | None = None, source: str = "source", key: str = "doc_id") -> DataFrame:
-    """The documents in the mix's order, with their own columns."""
-    plan = mix_plan(docs, weights, source, key).select(F.col(key).alias("_key"), "slot", "number")
-    plan = plan.dropDuplicates(["_key"]).withColumnsRenamed({"slot": "_slot", "number": "_number"})
-    joined = docs.join(plan, docs[key].eqNullSafe(plan["_key"]), "left")
-    return joined.orderBy("_slot", "_number").select(*(docs[c] for c in docs.columns))
+    """The documents in the mix's order, with their own columns, whatever their names."""
+    plan = mix_plan(docs, weights, source, key).select(F.col(key).alias("_key"), "slot", "number").dropDuplicates(["_key"])
+    rows = docs.select(F.struct(*docs.columns).alias("_row"))
+    joined = rows.join(plan, F.col(f"_row.{key}").eqNullSafe(F.col("_key")), "left")
+    return joined.orderBy("slot", "number").select("_row.*")

@@ -87,9 +87,9 @@ def with_rules(df: DataFrame, ratios: list[float], text: str = "text", threshold
 
 
 def passing(df: DataFrame, ratios: list[float], text: str = "text") -> DataFrame:
-    """The rows whose text the rules keep, with their own columns."""
-    judged = with_rules(df, ratios, text)
+    """The rows whose text the rules keep, with their own columns, whatever their names."""
+    judged = with_rules(df.select(F.struct(*df.columns).alias("_row"), F.col(text).alias("_text")), ratios, "_text")
     # A filter on the verdict would be moved below the steps that lead to it, with a copy of each step for every use.
     # So the verdict says how often a row is repeated: once or not at all. rand() is never negative.
     times = F.when(F.col("kept") & (F.rand(0) >= 0), F.array(F.lit(1)))
-    return judged.select(*df.columns, F.explode(times).alias("_times")).drop("_times")
+    return judged.select("_row", F.explode(times)).select("_row.*")

@@ -30,6 +30,7 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
+VALUE = re.compile(r"[^=]+=*")  # a name, a value or a key with its padding
 
 SPAN_TYPE = "array<struct<kind:string,start:int,end:int>>"
 
@@ -111,12 +112,13 @@ def secrets_in(text: str, limits: EntropyLimits) -> list[tuple[str, int, int]]:
         found += [("hex", *m.span()) for m in HEX.finditer(text)]
     known = list(found)
     for m in candidates:
-        if limits.suppressed(m[0]):
-            continue
-        for a, b in random_parts(m[0], limits):
-            a, b = a + m.start(), b + m.start()
-            if not any(s <= a and b <= e for _, s, e in known):
-                found.append(("entropy", a, b))
+        for v in VALUE.finditer(m[0]):  # a harmless name does not hide the value beside it
+            if len(v[0]) < limits.window or limits.suppressed(v[0]):
+                continue
+            for a, b in random_parts(v[0], limits):
+                a, b = a + m.start() + v.start(), b + m.start() + v.start()
+                if not any(s <= a and b <= e for _, s, e in known):
+                    found.append(("entropy", a, b))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 

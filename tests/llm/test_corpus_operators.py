@@ -41,10 +41,11 @@ def words(text: str) -> list[str]:
 def test_secret_spans(spark):
     # all credentials are made up for this test
     unknown = "q7Xp2LmZ9vRt4KsW8nBd3YhF"
-    rows = [(1, f"api_key = '{unknown}' end"), (2, f"see {unknown} there"), (3, "token=abc"), (4, None), (5, "id 123e4567-e89b-12d3-a456-426614174000"), (6, "AKIA" + "B7" * 8)]
+    rows = [(1, f"api_key = '{unknown}' end"), (2, f"see {unknown} there"), (3, "token=abc"), (4, None), (5, "id 123e4567-e89b-12d3-a456-426614174000"), (6, "AKIA" + "B7" * 8),
+            (7, f"example_db_key={unknown}"), (8, f"example_{unknown}")]
     found = secret_scan.with_secrets(spark.createDataFrame(rows, "doc_id long, text string"))
     spans = {r.doc_id: r.s for r in found.select("doc_id", secret_scan.span_text("secrets").alias("s")).collect()}
-    assert spans == {1: "assign:0:35", 2: "entropy:4:28", 3: "", 4: "", 5: "", 6: "access:0:20"}
+    assert spans == {1: "assign:0:35", 2: "entropy:4:28", 3: "", 4: "", 5: "", 6: "access:0:20", 7: "entropy:15:39", 8: ""}
     assert {r.doc_id: r.text for r in secret_scan.redacted(found).collect()}[2] == "see [secret] there"
 
 
