@@ -8,9 +8,17 @@ Suffixes are ordered to a depth of ``length`` bytes only, by a radix sort from
 the most significant digit on; what is still equal then is a repeated string.
 The first digit deals the suffixes out to tasks: each string belongs to the
 least hash among its 24-byte parts (its anchor), which equal strings share
-wherever they stand. Neighbouring suffixes with one anchor travel as one piece
-of text. Anchors that occur once end there, and equal pieces are sorted once.
-The further digits, eight bytes each, are sorted within a task.
+wherever they stand. Neighbouring suffixes with one anchor are one piece of
+text, of which only places and digests are shuffled. Anchors that occur once
+end there, and of equal pieces the first stands for all. Text is fetched for
+pieces that differ beside a shared anchor. Their further digits, eight bytes
+each, are sorted within a task. If one anchor has more than ``PIECES_TOGETHER``
+such pieces, its suffixes are dealt out once more, by all their digits, and
+counted by Spark, so no task has to hold them.
+
+Digests have 128 bits with the anchor's. Memory for repeated anchors is a table
+of ``MARKS`` bits: when a corpus fills it, more places are shuffled, and the
+result is the same.
 
 A null text is empty. Rows that repeat an id are not told apart: give every
 document its own. Texts may have up to 256 MB.
@@ -18,6 +26,7 @@ document its own. Texts may have up to 256 MB.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,10 +34,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowcheck.llm.text_arrays import blocks, mix
+from rowcheck.llm.text_arrays import Words, blocks, mix
+from rowcheck.sources.workspace import checkpoint_root
 
 LENGTH = 100
 PIECES_TOGETHER = 20_000
+MARKS = 1 << 27
+PIECE = ["id", "start", "size", "anchor", "place", "digest"]
 _ANCHOR = 24
 _PLACE = np.uint64((1 << 28) - 1)
 
@@ -105,57 +117,90 @@ def _runs(positions: np.ndarray, length: int) -> list[tuple[int, int]]:
     return list(zip(positions[np.append(0, cut + 1)].tolist(), (positions[np.append(cut, len(positions) - 1)] + length).tolist(), strict=True))
 
 
-def repeated_parts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """Byte ranges (id, start, stop) that occur earlier; they may overlap. ``docs`` has id (long) and text."""
+def _repeated_anchors(docs: DataFrame, length: int) -> np.ndarray:
+    """A table of ``MARKS`` bits, with one set for every anchor that occurs more than once (and by chance for some others)."""
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, data, offsets in blocks(batch, "text"):
-                owner, _, _, _, keys = anchored_ranges(data, offsets, length)
-                order = np.lexsort((keys, owner))
-                owner, keys = owner[order], keys[order]
-                first = np.flatnonzero((np.diff(owner, prepend=-1) != 0) | np.append(True, keys[1:] != keys[:-1])[: len(keys)])
-                times = np.diff(first, append=len(keys))
-                columns = [part.column("id").take(pa.array(owner[first])), pa.array(keys[first].astype(np.int64)), pa.array(np.minimum(times, 2).astype(np.int32))]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "anchor", "times"])
-
-    found = docs.mapInArrow(anchors, "id long, anchor long, times int")
-    repeated = found.groupBy("anchor").agg(F.sum("times").alias("times")).where("times > 1").select("anchor")
-    wanted = found.select("id", "anchor").join(repeated, "anchor").groupBy("id").agg(F.collect_list("anchor").alias("anchors"))
+            for _, data, offsets in blocks(batch, "text"):
+                keys, times = np.unique(anchored_ranges(data, offsets, length)[4], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(keys.astype(np.int64)), pa.array(times > 1)], ["anchor", "again"])
+
+    found = docs.select("text").mapInArrow(anchors, "anchor long, again boolean")
+    repeated = found.groupBy("anchor").agg(F.bool_or("again").alias("again"), F.count("*").alias("n")).where("again or n > 1")
+    slot = F.pmod("anchor", F.lit(MARKS)) + 1  # bitmaps number their parts and the values in them from 1
+    marks = repeated.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    out = np.zeros((MARKS >> 15, 4096), np.uint8)
+    for part, bits in marks.toLocalIterator():
+        out[part - 1] = np.frombuffer(bits, np.uint8)
+    return out.ravel()
+
+
+def _pieces(docs: DataFrame, length: int) -> DataFrame:
+    """Runs of string starts that share a repeated anchor, without their text: id, start, size, anchor, place (of the anchor in the run), digest."""
+    marks = docs.sparkSession.sparkContext.broadcast(_repeated_anchors(docs, length))  # MARKS bits
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, data, offsets in blocks(batch, "text"):
                 owner, low, high, anchor, keys = anchored_ranges(data, offsets, length)
-                raw, ids, lists = data.tobytes(), part.column("id").to_pylist(), part.column("anchors")
-                rows: list[tuple] = []
-                cuts = np.searchsorted(owner, np.arange(len(ids) + 1))
-                for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
-                    own = a + np.flatnonzero(np.isin(keys[a:b], lists[i].values.to_numpy().astype(np.uint64)))
-                    seen, again = set(), []
-                    for j in own.tolist():
-                        piece = raw[low[j] : high[j] + length]
-                        if piece in seen:
-                            again.append(np.arange(low[j], high[j] + 1))
-                            continue
-                        seen.add(piece)
-                        rows.append((ids[i], int(low[j] - offsets[i]), int(keys[j].astype(np.int64)), int(anchor[j] - low[j]), piece))
-                    if again:  # repeats within the text need no comparison with others
-                        rows += [(ids[i], s - int(offsets[i]), None, e - s, None) for s, e in _runs(np.concatenate(again), length)]
-                columns = list(zip(*rows, strict=True)) or [()] * 5
-                kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["id", "start", "anchor", "place", "piece"])
-
-    cut = docs.join(wanted, "id").mapInArrow(pieces, "id long, start long, anchor long, place long, piece binary").checkpoint()
-    inside = cut.where("piece is null").select("id", "start", (F.col("start") + F.col("place")).alias("stop"))
-    cut = cut.where("piece is not null").withColumn("same", F.xxhash64("anchor", "place", "piece"))
-    # without the texts, which only pieces that must be compared with others need
-    places = cut.select("same", "anchor", "id", "start", F.length("piece").alias("size"))
-    firsts = places.groupBy("same", "anchor").agg(F.min(F.struct("id", "start")).alias("first"))
-    placed = places.join(firsts.select("same", "first"), "same")
-    copies = placed.where("id <> first.id or start <> first.start").select("id", "start", (F.col("start") + F.col("size")).alias("stop"))
-    varied = firsts.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    compared = firsts.join(varied, "anchor").select("first.id", "first.start")
+                slot = (keys.astype(np.int64) % MARKS).astype(np.int64)
+                own = np.flatnonzero(marks.value[slot >> 3] >> (slot & 7).astype(np.uint8) & 1)
+                owner, low, high, anchor, keys = (x[own] for x in (owner, low, high, anchor, keys))
+                digest = Words(data, offsets).hash_of(low, high + length) if len(own) else keys
+                numbers = (low - offsets[owner], high + length - low, keys.astype(np.int64), anchor - low, digest.astype(np.int64))
+                yield pa.RecordBatch.from_arrays([part.column("id").take(pa.array(owner)), *(pa.array(x, pa.int64()) for x in numbers)], PIECE)
+
+    path = f"{checkpoint_root(docs.sparkSession)}/pieces-{uuid.uuid4().hex}"
+    docs.mapInArrow(pieces, ", ".join(f"{c} long" for c in PIECE)).write.option("compression", "zstd").parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
+def _windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """All strings of some pieces by two digests."""
+    for batch in batches:
+        column = batch.column("piece").cast(pa.large_binary())
+        for k in range(0, batch.num_rows, 4096):
+            texts = column.slice(k, 4096).to_pylist()
+            data, sizes = np.frombuffer(b"".join(texts), np.uint8), np.array([len(t) for t in texts])
+            count = sizes - length + 1
+            piece = np.repeat(np.arange(len(texts)), count)
+            at = np.arange(len(piece)) - np.repeat(np.cumsum(count) - count, count)
+            begin = at + np.repeat(np.cumsum(sizes) - sizes, count)
+            digits, other = _digits(data), np.zeros(len(begin), np.uint64)
+            for depth in [*range(0, length - 8, 8), length - 8]:
+                other = mix(other + digits[begin + depth])
+            digest = Words(data, np.array([0, len(data)])).hash_of(begin, begin + length)
+            ids, starts = (batch.column(c).slice(k, 4096).to_numpy() for c in ("id", "start"))
+            columns = digest.astype(np.int64), other.astype(np.int64), ids[piece], starts[piece] + at
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["a", "b", "id", "start"])
+
+
+def repeated_parts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """Byte ranges (id, start, stop) that occur earlier; they may overlap. ``docs`` has id (long) and text."""
+    pieces = _pieces(docs, length)
+    same = ["anchor", "place", "digest"]
+    firsts = pieces.groupBy(*same).agg(F.min(F.struct("id", "start", "size")).alias("first"), F.count("*").alias("n"))
+    copied = firsts.where("n > 1").select(*same, "first")
+    copies = pieces.join(copied, same).where("id <> first.id or start <> first.start").select("id", "start", (F.col("start") + F.col("size")).alias("stop"))
+
+    varied = firsts.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
+    compared = firsts.join(varied, "anchor").select("first.*", "anchor", "place", (F.col("kinds") > PIECES_TOGETHER).alias("hot")).checkpoint()
+    total, hot = compared.agg(F.count("*"), F.coalesce(F.bool_or("hot"), F.lit(False))).first()
+    wanted = compared.groupBy("id").agg(F.collect_list(F.struct("start", "size", "anchor", "place", "hot")).alias("wanted"))
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.filter(batch.column("wanted").is_valid())
+            for i in range(batch.num_rows):
+                raw, own = (batch.column("text")[i].as_py() or "").encode(), batch.column("wanted")[i].values
+                starts, sizes = (own.field(c).to_pylist() for c in ("start", "size"))
+                text = pa.array([raw[a : a + n] for a, n in zip(starts, sizes, strict=True)], pa.binary())
+                ids = pa.array(np.full(len(own), batch.column("id")[i].as_py()))
+                yield pa.RecordBatch.from_arrays([ids, *(own.field(c) for c in ("start", "anchor", "place", "hot")), text], ["id", "start", "anchor", "place", "hot", "piece"])
+
+    # The same join of whole texts by id as in without_repeats, so Spark shuffles them once for both.
+    fetched = docs.join(wanted, "id", "left").mapInArrow(fetch, "id long, start long, anchor long, place long, hot boolean, piece binary")
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by([("id", "ascending"), ("start", "ascending")])
@@ -173,10 +218,14 @@ def repeated_parts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         columns = list(zip(*out, strict=True)) or [()] * 3
         return pa.table([pa.array(c, pa.int64()) for c in columns], names=["id", "start", "stop"])
 
-    distinct = cut.select("id", "start", "anchor", "place", "piece").join(compared, ["id", "start"], "left_semi")
-    tasks = F.pmod(F.xxhash64("anchor"), F.lit(1 + cut.count() // PIECES_TOGETHER))
-    partly = distinct.groupBy(tasks).applyInArrow(compare, "id long, start long, stop long")
-    return inside.unionByName(copies).unionByName(partly)
+    tasks = F.pmod(F.xxhash64("anchor"), F.lit(1 + total // PIECES_TOGETHER))
+    found = copies.unionByName(fetched.where("not hot").groupBy(tasks).applyInArrow(compare, "id long, start long, stop long"))
+    if hot:
+        strings = fetched.where("hot").mapInArrow(lambda batches: _windows(batches, length), "a long, b long, id long, start long")
+        earliest = strings.groupBy("a", "b").agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+        later = strings.join(earliest, ["a", "b"]).where("id <> first.id or start <> first.start")
+        found = found.unionByName(later.select("id", "start", (F.col("start") + length).alias("stop")))
+    return found
 
 
 def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:

@@ -206,3 +206,20 @@ def test_empty_tables(spark):
     assert packing.pack(none, tokens.default_path()).count() == mixing.mix_plan(none).count() == 0
     assert suffix_tree.scored(none.withColumn("training", F.lit(True))).count() == 0
     assert fingerprints.with_next_text(none, "doc_id", "text", "next").count() == 0
+
+
+@pytest.mark.parametrize("together", [20_000, 5])
+def test_a_passage_in_many_texts_is_removed_from_all_but_the_first(spark, monkeypatch, together):
+    """A made-up passage in a third of all texts, each time with other text beside it; also when no task may hold its pieces."""
+    monkeypatch.setattr(suffix_dedup, "PIECES_TOGETHER", together)
+    passage = made_up(77, 60)
+    texts = {i: made_up(100 + i, 20) + (f" x{i % 5} {passage[i % 4:]} {i % 7}y " if i % 3 == 0 else " ") + made_up(500 + i, 20) for i in range(90)}
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(4)
+    seen, want = set(), {}
+    for i, text in texts.items():
+        raw, gone = text.encode(), np.zeros(len(text.encode()), bool)
+        for s in range(len(raw) - 99):
+            gone[s : s + 100] |= raw[s : s + 100] in seen
+            seen.add(raw[s : s + 100])
+        want[i] = bytes(b for b, g in zip(raw, gone, strict=True) if not g)
+    assert {r.id: bytes(r.kept) for r in suffix_dedup.without_repeats(rows).collect()} == want

@@ -75,7 +75,7 @@ def test_pipeline_on_odd_rows(spark, docs, tmp_path):
     extra = [(1000, long), (1001, long), (1002, long + " end"), (1003, made_up(2, 50) + f" {key} " + made_up(7, 10))]
     rows = docs.unionByName(spark.createDataFrame([(i, t, *"12345", "a", "en", len(t)) for i, t in extra], CLASHING))
     rows.write.parquet(f"{tmp_path}/documents.parquet")
-    good = docs.where("doc_id between 20 and 45").select("doc_id", F.lit(1).alias("quality"), F.lit(0).alias("toxic"))
+    good = rows.where("doc_id between 20 and 45 or doc_id >= 1000").select("doc_id", F.lit(1).alias("quality"), F.lit(0).alias("toxic"))
     good.write.parquet(f"{tmp_path}/labels.parquet")
     stage, names = rows, rows.columns
     for name, apply in corpus_pipeline.STAGES[:3]:
