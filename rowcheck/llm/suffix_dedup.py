@@ -182,7 +182,7 @@ def repeated_parts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     same = ["anchor", "place", "digest"]
     firsts = pieces.groupBy(*same).agg(F.min(F.struct("id", "start", "size")).alias("first"), F.count("*").alias("n"))
     copied = firsts.where("n > 1").select(*same, "first")
-    copies = pieces.join(copied, same).where("id <> first.id or start <> first.start").select("id", "start", (F.col("start") + F.col("size")).alias("stop"))
+    copies = pieces.join(copied.hint("merge"), same).where("id <> first.id or start <> first.start").select("id", "start", (F.col("start") + F.col("size")).alias("stop"))
 
     varied = firsts.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
     compared = firsts.join(varied, "anchor").select("first.*", "anchor", "place", (F.col("kinds") > PIECES_TOGETHER).alias("hot")).checkpoint()
@@ -200,7 +200,7 @@ def repeated_parts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([ids, *(own.field(c) for c in ("start", "anchor", "place", "hot")), text], ["id", "start", "anchor", "place", "hot", "piece"])
 
     # The same join of whole texts by id as in without_repeats, so Spark shuffles them once for both.
-    fetched = docs.join(wanted, "id", "left").mapInArrow(fetch, "id long, start long, anchor long, place long, hot boolean, piece binary")
+    fetched = docs.join(wanted.hint("merge"), "id", "left").mapInArrow(fetch, "id long, start long, anchor long, place long, hot boolean, piece binary")
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by([("id", "ascending"), ("start", "ascending")])
@@ -251,4 +251,4 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
             columns = [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)] if rows else [pa.array([], k) for k in kinds]
             yield pa.RecordBatch.from_arrays([batch.column("id"), *columns], ["id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return docs.join(parts, "id", "left").mapInArrow(cut, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return docs.join(parts.hint("merge"), "id", "left").mapInArrow(cut, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
