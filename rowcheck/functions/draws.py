@@ -7,7 +7,7 @@ natively, without building strings.
 
 Generators are written as SQL templates in which each draw appears as a
 marker naming its salt. A template is rendered either inline (every marker
-becomes its MD5 expression, for SQL functions) or over draw columns
+becomes its hash expression, for SQL functions) or over draw columns
 (``apply``): each distinct draw is computed once per row in a first
 projection, and the generator expressions then refer to those columns.
 """
