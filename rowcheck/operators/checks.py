@@ -158,3 +158,18 @@ def sampled_pass_rates(df: DataFrame, rules: RuleSet, fraction: float, seed: int
                                  F.try_divide(f"_p{i}", "_n").alias("pass_rate"))
                         for i, r in enumerate(rules)])
     return agg.select(F.inline(entries))
+
+
+def detection_report(df: DataFrame, rules: RuleSet, planted: str) -> DataFrame:
+    """How well rules find known defects: expectation, planted_rows, caught_rows, missed_rows and false_alarms.
+
+    ``planted`` is a struct with a boolean for each rule. All rules are counted in one aggregate."""
+    counts = {}
+    for i, r in enumerate(rules):
+        known = F.coalesce(F.col(f"{planted}.{r.name}"), F.lit(False))
+        counts |= {f"_caught{i}": known & r.failed(), f"_missed{i}": known & ~r.failed(), f"_false{i}": ~known & r.failed()}
+    agg = df.agg(*[F.count_if(c).alias(name) for name, c in counts.items()])
+    return agg.select(F.inline(F.array(*[
+        F.struct(F.lit(r.name).alias("expectation"), (F.col(f"_caught{i}") + F.col(f"_missed{i}")).alias("planted_rows"),
+                 F.col(f"_caught{i}").alias("caught_rows"), F.col(f"_missed{i}").alias("missed_rows"),
+                 F.col(f"_false{i}").alias("false_alarms")) for i, r in enumerate(rules)])))

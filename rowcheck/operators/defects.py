@@ -216,23 +216,39 @@ def register_sql_functions(spark: SparkSession, lookup: DataFrame | None = None,
     return names
 
 
-def dirty_trips(df: DataFrame, key: str = "trip_id", seed: int = 42) -> DataFrame:
+def planted_defects() -> dict[str, str]:
+    """For each trip rule, whether a row's draws plant a defect that it is meant to find."""
+    return {
+        "trip_distance_validity": f"({d.percent('distance_branch')} NOT BETWEEN 5 AND 94)",
+        "fare_amount_validity": f"({d.percent('fare_branch')} NOT BETWEEN 5 AND 94)",
+        "fare_amount_precision": f"({d.percent('fare_places')} >= 90)",
+        "pickup_zip_validity": f"({d.percent('zip_branch')} NOT BETWEEN 5 AND 94)",
+        "pickup_dropoff_compliance": swap_chance(),
+        "driver_completeness": f"({driver()} IS NULL)",
+    }
+
+
+def dirty_trips(df: DataFrame, key: str = "trip_id", seed: int = 42, planted: bool = False) -> DataFrame:
     """Replace distance, fare, pickup zip and driver by keyed defect draws and
     swap pickup and dropoff times on 5% of rows. Projections only, no
-    shuffle: row count, key and ``dropoff_zip`` are unchanged."""
+    shuffle: row count, key and ``dropoff_zip`` are unchanged. With ``planted``
+    a struct of that name says for each trip rule whether a defect was planted."""
+    truth = planted_defects() if planted else {}
     gen = d.apply(df.select(key, "tpep_pickup_datetime", "tpep_dropoff_datetime", "dropoff_zip"), {
         "_swap": swap_chance(),
         "trip_distance": distance(),
         "fare_amount": f"round({fare()}, 5)",
         "pickup_zip": pickup_zip(),
         "driver": driver(),
+        **{f"_planted_{rule}": template for rule, template in truth.items()},
     }, key, seed)
     swap = F.col("_swap")
+    marks = [F.struct(*[F.col(f"_planted_{rule}").alias(rule) for rule in truth]).alias("planted")] if planted else []
     return gen.select(
         F.col(key),
         F.when(swap, F.col("tpep_dropoff_datetime")).otherwise(F.col("tpep_pickup_datetime")).alias("tpep_pickup_datetime"),
         F.when(swap, F.col("tpep_pickup_datetime")).otherwise(F.col("tpep_dropoff_datetime")).alias("tpep_dropoff_datetime"),
-        "trip_distance", "fare_amount", "pickup_zip", "dropoff_zip", "driver")
+        "trip_distance", "fare_amount", "pickup_zip", "dropoff_zip", "driver", *marks)
 
 
 def roster_key(name_col: str = "driver") -> str:

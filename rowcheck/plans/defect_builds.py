@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowcheck.operators import defects
+from rowcheck.operators import checks, defects
 from rowcheck.plans import taxi
 from rowcheck.sources import tables
 from rowcheck.sources.inputs import read_input
@@ -24,6 +24,12 @@ def dirty_trips_build(spark: SparkSession, data_dir: str, seed: int = SEED) -> D
     return out
 
 
+def defect_detection_report(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """Plant known defects in the trips and count, per trip rule, the rows it catches, misses and wrongly flags."""
+    dirty = defects.dirty_trips(read_input(spark, data_dir, taxi.TRIPS), "trip_id", seed, planted=True)
+    return checks.detection_report(dirty, taxi.trip_rules(), "planted")
+
+
 def dirty_drivers_build(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Create the roster once from the distinct trip drivers, then append 20
     rows of the fixed duplicate name while it has fewer than 2 rows."""
