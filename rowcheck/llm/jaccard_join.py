@@ -130,9 +130,9 @@ def alike(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "doc_id", t
 
     repeated = tokens.groupBy("token").agg(F.count("*").alias("n")).where("n > 1").select("token")
     shared = tokens.join(repeated, "token").checkpoint()
-    groups = shared.groupBy("token").agg(F.count("*").alias("n"), F.min_by("id", "place").alias("hub"), F.bit_xor(F.xxhash64("id")).alias("members"))
+    groups = shared.groupBy("token").agg(F.count("*").alias("n"), F.min_by("id", "place").alias("hub"), F.bit_xor(F.xxhash64("id")).alias("members"), F.bit_xor(F.xxhash64(F.lit(1), "id")).alias("others"))
     # shingles with the same members find the same pairs: the first in order, which the filters rely on, stands for all
-    groups = groups.groupBy("n", "members").agg(F.min("token").alias("token"), F.min_by("hub", "token").alias("hub"))
+    groups = groups.groupBy("n", "members", "others").agg(F.min("token").alias("token"), F.min_by("hub", "token").alias("hub"))
     found = shared.join(groups.select("token", "hub"), "token").checkpoint()
 
     near = found.where("id <> hub").select(F.greatest("id", "hub").alias("a"), F.least("id", "hub").alias("b")).distinct()
@@ -153,7 +153,7 @@ def alike(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "doc_id", t
         & (100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size"))
         & ((100 + percent) * rest >= percent * size),
     ).select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b"))
-    late = _linked(missed.distinct(), sets, docs, n, percent)
+    late = _linked(missed.distinct().join(near, ["a", "b"], "left_anti"), sets, docs, n, percent)  # near pairs have been judged
     stars = known.select(F.col("id").alias("a"), F.col("component").alias("b"))
     final = components(stars.unionByName(late))
     return sets.join(final, "id", "left").select("id", F.col("size").cast("long").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))

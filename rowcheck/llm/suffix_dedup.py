@@ -38,6 +38,8 @@ from rowcheck.llm.text_arrays import Words, blocks, mix
 from rowcheck.sources.workspace import checkpoint_root
 
 LENGTH = 100
+BLOCK_BYTES = 1 << 19  # about 20 numbers are held for each byte
+TASK_PIECES = 5_000
 PIECES_TOGETHER = 20_000
 MARKS = 1 << 27
 PIECE = ["id", "start", "size", "anchor", "place", "digest"]
@@ -122,7 +124,7 @@ def _repeated_anchors(docs: DataFrame, length: int) -> np.ndarray:
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, data, offsets in blocks(batch, "text"):
+            for _, data, offsets in blocks(batch, "text", BLOCK_BYTES):
                 keys, times = np.unique(anchored_ranges(data, offsets, length)[4], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(keys.astype(np.int64)), pa.array(times > 1)], ["anchor", "again"])
 
@@ -142,7 +144,7 @@ def _pieces(docs: DataFrame, length: int) -> DataFrame:
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, data, offsets in blocks(batch, "text"):
+            for part, data, offsets in blocks(batch, "text", BLOCK_BYTES):
                 owner, low, high, anchor, keys = anchored_ranges(data, offsets, length)
                 slot = (keys.astype(np.int64) % MARKS).astype(np.int64)
                 own = np.flatnonzero(marks.value[slot >> 3] >> (slot & 7).astype(np.uint8) & 1)
@@ -218,7 +220,7 @@ def repeated_parts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         columns = list(zip(*out, strict=True)) or [()] * 3
         return pa.table([pa.array(c, pa.int64()) for c in columns], names=["id", "start", "stop"])
 
-    tasks = F.pmod(F.xxhash64("anchor"), F.lit(1 + total // PIECES_TOGETHER))
+    tasks = F.pmod(F.xxhash64("anchor"), F.lit(1 + total // TASK_PIECES))
     found = copies.unionByName(fetched.where("not hot").groupBy(tasks).applyInArrow(compare, "id long, start long, stop long"))
     if hot:
         strings = fetched.where("hot").mapInArrow(lambda batches: _windows(batches, length), "a long, b long, id long, start long")

@@ -94,7 +94,7 @@ class Words:
 
     def hash_of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Hashes of the byte ranges [starts, ends)."""
-        size = 1 << max(22, int(len(self.data)).bit_length())
+        size = 1 << max(20, int(len(self.data)).bit_length())
         up, down = _powers(size)
         if self._sums is None:
             self._sums = np.zeros(len(self.data) + 1, np.uint64)
