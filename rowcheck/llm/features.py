@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from rowcheck.llm.text_arrays import Words, blocks, mix, rolling
 
 DIMENSIONS = 1 << 18
+TRAINING_FEATURES = 4_096
 
 Extract = Callable[[np.ndarray, np.ndarray], list[np.ndarray]]
 
@@ -78,12 +79,19 @@ def word_stems(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
 
 
 def sample_features(texts: DataFrame, extract: Extract) -> tuple[list[np.ndarray], np.ndarray]:
-    """Feature numbers and labels of a bounded sample with columns (text, label), in a stable order."""
+    """Feature numbers and labels of a bounded sample with columns (text, label), in a stable order.
+
+    A very long text gives ``TRAINING_FEATURES`` of its features, drawn by hash, so the sample is bounded in bytes too."""
+
+    def some(found: np.ndarray) -> np.ndarray:
+        if len(found) <= TRAINING_FEATURES:
+            return found
+        return np.sort(found[np.argsort(mix(found), kind="stable")[:TRAINING_FEATURES]])
 
     def numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, data, offsets in blocks(batch, "text"):
-                found = [x.tobytes() for x in extract(data, offsets)]
+                found = [some(x).tobytes() for x in extract(data, offsets)]
                 yield pa.RecordBatch.from_arrays([part.column("key"), part.column("label"), pa.array(found, pa.binary())], ["key", "label", "features"])
 
     rows = texts.select(F.xxhash64("text").alias("key"), F.col("label").cast("double"), "text")

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowcheck.llm import corpus_jobs, fingerprints, jaccard_join, mixing, packing, quality_classifier, quality_rules, secret_scan, suffix_dedup, suffix_tree, tokens, toxicity
-from rowcheck.llm.features import style_ngrams, word_stems
+from rowcheck.llm.features import TRAINING_FEATURES, sample_features, style_ngrams, word_stems
 
 SCHEMA = "doc_id long, text string, source string, secrets string"
 
@@ -191,6 +191,14 @@ def test_quality_model_tells_held_out_texts_apart(spark):
     assert all((r.score >= 0.5) == (r.y == 1) for r in scores if r.y is not None) and all(0 <= r.score <= 1 for r in scores)
 
 
+def test_training_samples_are_bounded_in_features(spark):
+    """One made-up text has more different words than a training text may give."""
+    rows = spark.createDataFrame([(" ".join(f"w{k}" for k in range(20_000)), 1), ("one two", 0), (None, 0)], "text string, label int")
+    found, labels = sample_features(rows, word_stems)
+    assert sorted(zip(map(len, found), labels, strict=True)) == [(0, 0), (2, 0), (TRAINING_FEATURES, 1)]
+    assert all((np.diff(x) > 0).all() for x in found)
+
+
 def test_toxicity_is_learnt_from_toxic_and_unlabelled_texts():
     clean = [made_up(k, 40) for k in range(400)]
     toxic = [made_up(1000 + k, 40) + " zzrude " + made_up(2000 + k, 10) for k in range(120)]
