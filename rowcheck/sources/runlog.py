@@ -16,7 +16,7 @@ import datetime as dt
 import hashlib
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowcheck.functions.literals import ntz_literal
@@ -134,15 +134,13 @@ def run_delta(log: DataFrame) -> DataFrame:
     dataset and expectation: failure rates and their change. Run sums are
     computed once; each run is tagged as latest or previous and the two
     rates are pivoted by conditional aggregation."""
-    starts = log.filter(F.col("event_type") == RUN_START).select(
-        F.col("origin.pipeline_id").alias("pipeline_id"),
-        F.struct(F.col("timestamp").alias("ts"), F.col("origin.update_id").alias("uid")).alias("s"))
-    latest = starts.groupBy("pipeline_id").agg(F.max("s").alias("l"))
-    prev = (starts.join(latest, "pipeline_id")
-                  .filter((F.col("s") < F.col("l")) & (F.col("s.uid") != F.col("l.uid")))
-                  .groupBy("pipeline_id").agg(F.max("s").alias("q")))
-    runs = latest.join(prev, "pipeline_id", "left").select(
-        "pipeline_id", F.col("l.uid").alias("latest_update_id"), F.col("q.uid").alias("previous_update_id"))
+    starts = (log.filter(F.col("event_type") == RUN_START)
+                 .groupBy(F.col("origin.pipeline_id").alias("pipeline_id"), F.col("origin.update_id").alias("uid"))
+                 .agg(F.max("timestamp").alias("ts")))
+    place = F.row_number().over(Window.partitionBy("pipeline_id").orderBy(F.desc("ts"), F.desc("uid")))
+    last_two = starts.withColumn("_place", place).filter("_place <= 2")  # each task keeps two before the shuffle
+    runs = last_two.groupBy("pipeline_id").agg(F.max(F.when(F.col("_place") == 1, F.col("uid"))).alias("latest_update_id"),
+                                               F.max(F.when(F.col("_place") == 2, F.col("uid"))).alias("previous_update_id"))
     roles = runs.select("pipeline_id", "latest_update_id", "previous_update_id", F.inline(F.array(
         F.struct(F.col("latest_update_id").alias("_uid"), F.lit(True).alias("_is_latest")),
         F.struct(F.col("previous_update_id").alias("_uid"), F.lit(False).alias("_is_latest"))))
