@@ -68,16 +68,21 @@ def approx_quantiles(df: DataFrame, c: str, probabilities: list[float], accuracy
     return vals.select(F.inline(entries))
 
 
+TRACKED_VALUES = 16_384
+
+
 def heavy_hitters(df: DataFrame, key: str, share: float, out: str = "rows") -> DataFrame:
     """Values of ``key`` (non-NULL) holding at least ``share`` of the non-NULL
-    rows, with their exact row counts, in one pass over ``df``: per-value
-    counts (partial aggregation, so a hot value costs one row per task) are
-    checkpointed to the session's checkpoint folder, and the total and the
-    threshold come from that much smaller table."""
-    counts = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias(out))
-    counts = counts.checkpoint(eager=True)
-    total = counts.agg(F.sum(out)).scalar()
-    return counts.filter(F.col(out) >= F.lit(share) * total)
+    rows, with their approximate row counts, from one frequent-items sketch.
+
+    The sketch tracks ``TRACKED_VALUES`` values at most, however many there are,
+    and its counts are off by less than 1 in 4,000 of all rows. Values are
+    reported from 95 % of the share on, so none that has it is missed."""
+    least = 0.95 * share
+    found = df.filter(F.col(key).isNotNull()).agg(
+        F.expr(f"approx_top_k(`{key}`, {int(1 / least) + 1}, {TRACKED_VALUES})").alias("_top"), F.count(F.lit(1)).alias("_n"))
+    values = found.select("_n", F.inline("_top"))
+    return values.filter(F.col("count") >= F.lit(least) * F.col("_n")).select(F.col("item").alias(key), F.col("count").alias(out))
 
 
 # White space: ASCII controls plus every Unicode space separator.
