@@ -34,7 +34,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowcheck.llm.text_arrays import Words, blocks, mix
+from rowcheck.llm.text_arrays import blocks, mix, range_hashes, running_sums
 from rowcheck.sources.workspace import checkpoint_root
 
 LENGTH = 100
@@ -49,10 +49,9 @@ _PLACE = np.uint64((1 << 28) - 1)
 
 def _digits(data: np.ndarray) -> np.ndarray:
     """The eight bytes from each position on as one big-endian number; zeros follow the end."""
-    padded = np.concatenate([data, np.zeros(8 + _ANCHOR, np.uint8)])
-    out = np.zeros(len(data) + _ANCHOR, np.uint64)
-    for k in range(8):
-        out = (out << np.uint64(8)) | padded[k : k + len(out)]
+    out = np.concatenate([data, np.zeros(7 + _ANCHOR, np.uint8)]).astype(np.uint64)
+    for width in (1, 2, 4):  # each step joins two neighbouring numbers of so many bytes
+        out = (out[:-width] << np.uint64(8 * width)) | out[width:]
     return out
 
 
@@ -149,7 +148,7 @@ def _pieces(docs: DataFrame, length: int) -> DataFrame:
                 slot = (keys.astype(np.int64) % MARKS).astype(np.int64)
                 own = np.flatnonzero(marks.value[slot >> 3] >> (slot & 7).astype(np.uint8) & 1)
                 owner, low, high, anchor, keys = (x[own] for x in (owner, low, high, anchor, keys))
-                digest = Words(data, offsets).hash_of(low, high + length) if len(own) else keys
+                digest = range_hashes(running_sums(data), low, high + length) if len(own) else keys
                 numbers = (low - offsets[owner], high + length - low, keys.astype(np.int64), anchor - low, digest.astype(np.int64))
                 yield pa.RecordBatch.from_arrays([part.column("id").take(pa.array(owner)), *(pa.array(x, pa.int64()) for x in numbers)], PIECE)
 
@@ -172,7 +171,7 @@ def _windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
             digits, other = _digits(data), np.zeros(len(begin), np.uint64)
             for depth in [*range(0, length - 8, 8), length - 8]:
                 other = mix(other + digits[begin + depth])
-            digest = Words(data, np.array([0, len(data)])).hash_of(begin, begin + length)
+            digest = range_hashes(running_sums(data), begin, begin + length)
             ids, starts = (batch.column(c).slice(k, 4096).to_numpy() for c in ("id", "start"))
             columns = digest.astype(np.int64), other.astype(np.int64), ids[piece], starts[piece] + at
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["a", "b", "id", "start"])

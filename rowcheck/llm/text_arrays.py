@@ -42,6 +42,22 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return np.multiply.accumulate(up), np.multiply.accumulate(down)
 
 
+def _powers_for(length: int) -> tuple[np.ndarray, np.ndarray]:
+    return _powers(1 << max(20, length.bit_length()))
+
+
+def running_sums(data: np.ndarray) -> np.ndarray:
+    """What ``range_hashes`` needs of some bytes."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_CODES[data] * _powers_for(len(data))[0][: len(data)], out=sums[1:])
+    return sums
+
+
+def range_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the byte ranges [starts, ends); equal bytes have equal hashes wherever they stand."""
+    return mix((sums[ends] - sums[starts]) * _powers_for(len(sums) - 1)[1][starts])
+
+
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts one after the other, and where each begins; a null text is empty."""
     if column.null_count:
@@ -94,12 +110,9 @@ class Words:
 
     def hash_of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Hashes of the byte ranges [starts, ends)."""
-        size = 1 << max(20, int(len(self.data)).bit_length())
-        up, down = _powers(size)
         if self._sums is None:
-            self._sums = np.zeros(len(self.data) + 1, np.uint64)
-            np.cumsum(_BYTE_CODES[self.data] * up[: len(self.data)], out=self._sums[1:])
-        return mix((self._sums[ends] - self._sums[starts]) * down[starts])
+            self._sums = running_sums(self.data)
+        return range_hashes(self._sums, starts, ends)
 
     def hashes(self) -> np.ndarray:
         return self.hash_of(self.starts, self.ends)
