@@ -8,24 +8,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from rowcheck.functions.literals import typed_literal
-from rowcheck.operators.dedup import latest_version
 from rowcheck.sources.paths import path_exists
 from rowcheck.sources.tables import register_view
 from rowcheck.sources.workspace import Workspace
 
 
-def merge_newer(current: DataFrame, updates: DataFrame, key: str, order: list[str]) -> DataFrame:
+def merge_newer(current: DataFrame, updates: DataFrame, key: str, order: list[str], partition: str) -> DataFrame:
     """Merged rows: per key, the newest update replaces the current row only
     when its first ``order`` column is strictly greater; on a tie the current
-    row stays. One union and one partial/final aggregation."""
-    winners = latest_version(updates, key, order)
+    row stays. ``partition`` is a column that depends on the key alone. Rows are
+    shuffled once, by that column, and so arrive as a partitioned write needs them."""
     cols = current.columns
-    stamped = (current.select(*cols, F.lit(1).alias("_keep"))
-               .unionByName(winners.select(*cols, F.lit(0).alias("_keep"))))
-    rest = [c for c in cols if c != key]
-    tail = [c for c in rest if c != order[0]]
-    best = stamped.groupBy(key).agg(F.max(F.struct(F.col(order[0]), F.col("_keep"), *[F.col(c) for c in tail])).alias("_v"))
-    return best.select(key, *[F.col(f"_v.{c}").alias(c) for c in rest]).select(*cols)
+    first, *others = order + [c for c in cols if c not in (key, partition, *order)]
+    stamped = current.withColumn("_keep", F.lit(1)).unionByName(updates.withColumn("_keep", F.lit(0)))
+    best = (stamped.repartition(partition).groupBy(partition, key)
+                   .agg(F.max(F.struct(first, "_keep", *others)).alias("_v")))
+    return best.select(*[c if c in (key, partition) else F.col(f"_v.{c}").alias(c) for c in cols])
 
 
 BUCKET = "_bucket"
@@ -55,19 +53,20 @@ class CurrentTable:
         return self._stored().drop(BUCKET)
 
     def merge(self, updates: DataFrame) -> int:
-        """Insert new keys and replace rows by newer ones. Returns how many partitions were written."""
+        """Insert new keys and replace rows by newer ones. Returns how many partitions were written.
+        ``updates`` is read twice and must give the same rows each time."""
         bucket = F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
+        arrived = updates.select(*self.schema.names).withColumn(BUCKET, bucket)
         stored = self._stored()
         held = stored.select(F.col(self.key).alias("_key"), F.col(self.order[0]).alias("_at"))
-        winners = latest_version(updates.select(*self.schema.names), self.key, self.order)
         as_new = (F.col(self.key) == F.col("_key")) & (F.col("_at") >= F.col(self.order[0]))
-        # Read twice below: by the list of partitions and by the merge.
-        newer = winners.join(held, as_new, "left_anti").withColumn(BUCKET, bucket).checkpoint()
+        # Only keys and times are compared here; whole rows move once, in the merge.
+        newer = arrived.join(held, as_new, "left_anti")
         touched = [r[0] for r in newer.select(BUCKET).distinct().collect()]  # at most one number a partition
         if touched:
-            current = stored.filter(F.col(BUCKET).isin(touched)).drop(BUCKET)
-            merged = merge_newer(current, newer.drop(BUCKET), self.key, self.order).withColumn(BUCKET, bucket)
-            (merged.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            inside = F.col(BUCKET).isin(touched)
+            merged = merge_newer(stored.filter(inside), arrived.filter(inside), self.key, self.order, BUCKET)
+            (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                    .partitionBy(BUCKET).parquet(self.folder))
         return len(touched)
 

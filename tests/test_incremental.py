@@ -5,6 +5,7 @@ import datetime as dt
 import uuid
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from rowcheck.plans import taxi
@@ -106,6 +107,23 @@ def test_merges_rewrite_only_what_they_touch(spark, tmp_path):
     assert got == {**{i: (1, "a") for i in range(200)}, 7: (2, "c"), 500: (1, "a")} and table.rows().count() == 201
 
 
+def test_merge_shuffles_whole_rows_once(spark, tmp_path, monkeypatch):
+    """The rows to write are shuffled once; ties in time go by the order given, not by the order of columns."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def noted(self, *args, **kwargs):
+        plans.append(self._df._jdf.queryExecution().executedPlan().toString())
+        write(self, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    rows = spark.createDataFrame([(1, "a", 9, 1), (1, "b", 8, 1), (2, "a", 1, 1)], "id int, v string, w int, at int")
+    table = CurrentTable(spark, str(tmp_path / "current"), rows.schema, "id", ["at", "w", "v"], buckets=4)
+    table.merge(rows)
+    table.merge(spark.createDataFrame([(1, "z", 99, 1), (2, "c", 0, 2), (2, "b", 5, 2), (3, None, None, 0)], rows.schema))
+    assert [p.count("Exchange") for p in plans] == [1, 1]
+    assert {tuple(r) for r in table.rows().collect()} == {(1, "a", 9, 1), (2, "b", 5, 2), (3, None, None, 0)}
+
+
 def test_upsert_rerun_changes_nothing(spark, root):
     folder = f"{root}/sf0.001"
     first = trip_upsert_merge(spark, folder)
