@@ -45,6 +45,20 @@ def test_trips_leave_quarantine_with_their_last_good_version(spark, folder):
     assert held == {i for i, r in got.items() if r.released_at is None} and sorted(free) == [1, 3, 5]
 
 
+def test_history_reads_complete_rows_once_and_keeps_rows_without_key_or_time(spark, folder):
+    """Rows without a time or key can start a quarantine, but nothing follows them."""
+    bad, timeless = dict(driver=None), dict(ingested_at=None)
+    rows = [trip(1, 0, **bad), trip(1, 1), trip(2, fare_amount=1.0, **timeless), trip(2, 1), trip(3, fare_amount=1.0, **timeless), trip(3, 0, **bad),
+            trip(3, 1), trip(4, **timeless), trip(4, 0, **bad), trip(None, 0, **bad), trip(None, 1)]
+    data = folder(taxi_trips=(rows + rows, SCHEMA))
+    history = trip_flow.trip_quarantine_release(spark, data)
+    day, driver, fare = [T + dt.timedelta(days=k) for k in range(2)], ["driver_completeness"], ["fare_amount_validity"]
+    assert {r.trip_id: tuple(r)[1:] for r in history.collect()} == {
+        1: (day[0], day[1], driver), 2: (None, None, fare), 3: (day[0], day[1], driver), 4: (day[0], None, driver), None: (day[0], None, driver)}
+    ran = history._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert ran.count("FileScan parquet") == 2 and ran.count("ReusedExchange") == 2  # one scan looks for incomplete rows
+
+
 def test_a_day_is_published_whole_once_or_not_at_all(spark, folder, tmp_path):
     good, poor = [trip(i, 0) for i in range(3)] + [trip(9, 0, driver=None)], [trip(10, 1), trip(11, 1, driver=None), trip(12, 1, fare_amount=None)]
     data = folder(taxi_trips=(good + poor, SCHEMA))
