@@ -3,12 +3,12 @@ keys, replace a row when a strictly newer version arrives, ignore the rest."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from rowcheck.functions.literals import typed_literal
-from rowcheck.sources.paths import path_exists
+from rowcheck.sources.paths import find, path_exists
 from rowcheck.sources.tables import register_view
 from rowcheck.sources.workspace import Workspace
 
@@ -52,22 +52,33 @@ class CurrentTable:
     def rows(self) -> DataFrame:
         return self._stored().drop(BUCKET)
 
-    def merge(self, updates: DataFrame) -> int:
+    def _write(self, stored: DataFrame, arrived: DataFrame) -> None:
+        """Merge the given rows and replace the partitions they lie in."""
+        merged = merge_newer(stored, arrived, self.key, self.order, BUCKET)
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+               .partitionBy(BUCKET).parquet(self.folder))
+
+    def merge(self, updates: DataFrame, after: Column | None = None) -> int:
         """Insert new keys and replace rows by newer ones. Returns how many partitions were written.
-        ``updates`` is read twice and must give the same rows each time."""
+        ``updates`` is read twice, once for a new table, and must give the same rows each time.
+        If all of them are later than ``after``, give it: earlier rows of the table are then left
+        out of the comparison."""
         bucket = F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
         arrived = updates.select(*self.schema.names).withColumn(BUCKET, bucket)
         stored = self._stored()
+        if not path_exists(self.spark, self.folder):  # all rows are new: there is nothing to compare them with
+            self._write(stored, arrived)
+            return len(find(self.spark, f"{self.folder}/{BUCKET}=*"))
         held = stored.select(F.col(self.key).alias("_key"), F.col(self.order[0]).alias("_at"))
+        if after is not None:
+            held = held.filter(F.col("_at") > after)
         as_new = (F.col(self.key) == F.col("_key")) & (F.col("_at") >= F.col(self.order[0]))
         # Only keys and times are compared here; whole rows move once, in the merge.
-        newer = arrived.join(held, as_new, "left_anti")
-        touched = [r[0] for r in newer.select(BUCKET).distinct().collect()]  # at most one number a partition
+        newer = updates.join(held, as_new, "left_anti")
+        touched = [r[0] for r in newer.select(bucket).distinct().collect()]  # at most one number a partition
         if touched:
             inside = F.col(BUCKET).isin(touched)
-            merged = merge_newer(stored.filter(inside), arrived.filter(inside), self.key, self.order, BUCKET)
-            (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                   .partitionBy(BUCKET).parquet(self.folder))
+            self._write(stored.filter(inside), arrived.filter(inside))
         return len(touched)
 
 
@@ -98,6 +109,6 @@ def trip_upsert_merge(spark: SparkSession, data_dir: str, batches: int = 3) -> D
             cond = cond & (c > typed_literal(lo, kind))
         if hi is not None:
             cond = cond & (c <= typed_literal(hi, kind))
-        table.merge(src.filter(cond))
+        table.merge(src.filter(cond), None if lo is None else typed_literal(lo, kind))
         lo = hi
     return register_view(table.rows(), "current_trips")

@@ -124,6 +124,43 @@ def test_merge_shuffles_whole_rows_once(spark, tmp_path, monkeypatch):
     assert {tuple(r) for r in table.rows().collect()} == {(1, "a", 9, 1), (2, "b", 5, 2), (3, None, None, 0)}
 
 
+def test_first_merge_reads_its_rows_once(spark, tmp_path, monkeypatch):
+    """A new table has nothing to compare rows with, so no job but the write looks at them."""
+    rows = spark.range(200).select("id", F.lit(1).alias("at"))
+    table = CurrentTable(spark, str(tmp_path / "current"), rows.schema, "id", ["at"], buckets=4)
+    with monkeypatch.context() as m:
+        m.setattr(type(rows), "collect", lambda _: pytest.fail("rows were read for a comparison"))
+        assert table.merge(rows.unionByName(rows)) == 4
+    assert table.merge(rows) == 0 and table.rows().count() == 200
+
+
+def test_merge_compares_only_stored_rows_that_may_be_as_new(spark, tmp_path, monkeypatch):
+    plans, rows = [], spark.range(200).select("id", F.lit(1).alias("at"))
+    table = CurrentTable(spark, str(tmp_path / "current"), rows.schema, "id", ["at"], buckets=4)
+    table.merge(rows.unionByName(rows.filter("id < 9").withColumn("at", F.lit(4))))
+    collect = type(rows).collect
+    with monkeypatch.context() as m:
+        m.setattr(type(rows), "collect", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or collect(df))
+        newer = rows.filter("id < 12").withColumn("at", F.lit(3))
+        assert table.merge(newer.filter("id < 9"), after=F.lit(2)) == 0 and table.merge(newer, after=F.lit(2)) > 0
+    assert all("GreaterThan(at,2)" in p for p in plans)
+    assert {tuple(r) for r in table.rows().collect()} == {(i, 4 if i < 9 else 3 if i < 12 else 1) for i in range(200)}
+
+
+def test_rows_without_key_or_time_are_merged_like_any_other(spark, tmp_path):
+    """A merge writes the partitions that hold a row which no stored row of its key is as new as."""
+    nan, schema = float("nan"), "id int, at double, v string"
+    first = [(i, at, "a") for i, at in enumerate([None, 1.0, nan, 3.0, None, nan, 2.0, 2.0])] + [(None, 1.0, "a")]
+    second = [(0, 1.0, "b"), (1, None, "b"), (2, nan, "b"), (3, nan, "b"), (4, None, "b"), (5, 9.0, "b"), (6, 2.0, "b"), (8, None, "b"), (None, 0.0, "b")]
+    table = CurrentTable(spark, str(tmp_path / "current"), spark.createDataFrame(first, schema).schema, "id", ["at", "v"], buckets=64)
+    table.merge(spark.createDataFrame(first, schema))
+    changed = spark.createDataFrame([r for r in second if r[0] in (0, 1, 3, 4, 8, None)], schema)
+    partitions = changed.select(F.pmod(F.xxhash64("id"), F.lit(64))).distinct().count()
+    assert table.merge(spark.createDataFrame(second, schema)) == partitions
+    assert {str(tuple(r)) for r in table.rows().collect()} == {str(r) for r in [
+        (0, 1.0, "b"), (1, 1.0, "a"), (2, nan, "a"), (3, nan, "b"), (4, None, "a"), (5, nan, "a"), (6, 2.0, "a"), (7, 2.0, "a"), (8, None, "b"), (None, 1.0, "a")]}
+
+
 def test_upsert_rerun_changes_nothing(spark, root):
     folder = f"{root}/sf0.001"
     first = trip_upsert_merge(spark, folder)
